@@ -212,22 +212,28 @@ in_force AS (
   WHERE NOT d.deleted
 )"""
 
-RULE_HOT_UPDATE = f"""
-WITH {IN_FORCE_CTE},
-m AS (
-  SELECT p.record_seq, r.rule_name, r.version, {_tag('r')} AS tag,
-         row_number() OVER (PARTITION BY p.record_seq ORDER BY r.salience DESC, r.rule_name) AS k
-  FROM probe_records p JOIN in_force r
-    ON {_in_scope('r')} AND r.valid_from <= p.received_at AND (r.valid_to IS NULL OR p.received_at < r.valid_to)
+
+def hot_update_alarms_cte(records: str = "probe_records", at: str = "received_at") -> str:
+    """CTE ``hot_alarms``: alarms of ``records`` under the rules in force at column ``at``."""
+    return f"""{IN_FORCE_CTE},
+hot_m AS (
+  SELECT p.*, r.rule_name AS _rule, r.version AS _version, {_tag('r')} AS _tag,
+         row_number() OVER (PARTITION BY p._rid ORDER BY r.salience DESC, r.rule_name) AS _k
+  FROM (SELECT *, row_number() OVER () AS _rid FROM {records}) p JOIN in_force r
+    ON {_in_scope('r')} AND r.valid_from <= p.{at} AND (r.valid_to IS NULL OR p.{at} < r.valid_to)
   WHERE p.alarm_info_detail IS NULL AND {_fires('r')}
 ),
-live_at AS (
-  SELECT p.record_seq FROM probe_records p
+hot_alarms AS (
+  SELECT * EXCLUDE (_rid, _rule, _version, _tag, _k), _tag AS _detail, _rule AS rule_name, _version AS rule_version
+  FROM hot_m WHERE _k = 1
+  UNION ALL
+  SELECT *, alarm_info_detail AS _detail, NULL AS rule_name, NULL AS rule_version FROM {records} p
   WHERE p.alarm_info_detail IS NOT NULL AND EXISTS (
-    SELECT 1 FROM in_force r WHERE r.valid_from <= p.received_at AND (r.valid_to IS NULL OR p.received_at < r.valid_to))
-)
-SELECT p.record_seq, p.id, p.alarm_id, p.task_type_name, p.test_time,
-       coalesce(p.alarm_info_detail, m.tag) AS alarm_info_detail,
-       m.rule_name, m.version AS rule_version
-FROM probe_records p LEFT JOIN (SELECT * FROM m WHERE k = 1) m USING (record_seq)
-WHERE m.rule_name IS NOT NULL OR p.record_seq IN (SELECT record_seq FROM live_at)"""
+    SELECT 1 FROM in_force r WHERE r.valid_from <= p.{at} AND (r.valid_to IS NULL OR p.{at} < r.valid_to))
+)"""
+
+
+RULE_HOT_UPDATE = f"""
+WITH {hot_update_alarms_cte()}
+SELECT record_seq, id, alarm_id, task_type_name, test_time, _detail AS alarm_info_detail, rule_name, rule_version
+FROM hot_alarms"""

@@ -89,9 +89,23 @@ def rule_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, RULE_FILES)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def stream_table(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the parquet files of a table folder (or a single file) with a declared schema."""
+    """Stream the parquet files of a table folder with a declared schema.
+
+    A path naming a single file streams its folder filtered to that file name.
+    New files that land in the folder are picked up as new micro-batches.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
