@@ -1,0 +1,93 @@
+"""User-written rule groups.
+
+A rule group is a list of conditions run in priority order (salience
+descending, then name). Each condition is a Spark SQL boolean expression over
+the record's columns and either tags the record with a message or halts the
+group. The first condition that holds decides: a tag sets the group's detail,
+a halt leaves the group without one. Each group compiles to one ``CASE``
+expression, so evaluation stays inside whole-stage code generation.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TAG = "tag"
+HALT = "halt"
+
+
+@dataclass(frozen=True)
+class Condition:
+    group: str
+    name: str
+    salience: int
+    expression: str
+    action: str
+    message: str | None = None
+
+
+def conditions_from_rows(rows) -> list[Condition]:
+    """Conditions from rows with group, name, salience, expression, action and message fields."""
+    return [Condition(r["group"], r["name"], int(r["salience"]), r["expression"], r["action"], r["message"]) for r in rows]
+
+
+def _group_case(conds: list[Condition]) -> Column:
+    ordered = sorted(conds, key=lambda c: (-c.salience, c.name))
+    out = None
+    for c in ordered:
+        if c.action == TAG:
+            value = F.struct(F.lit(c.name).alias("rule_name"), F.expr(c.message).alias("detail"))
+        elif c.action == HALT:
+            value = F.lit(None).cast("struct<rule_name:string,detail:string>")
+        else:
+            raise ValueError(f"unknown action {c.action!r} in rule {c.name!r}")
+        cond = F.coalesce(F.expr(c.expression), F.lit(False))
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    return out
+
+
+def run_rule_groups(records: DataFrame, conditions: list[Condition], keep: list[str] | None = None) -> DataFrame:
+    """One row per (record, group) that a tag condition decided, with the group, rule and detail."""
+    groups: dict[str, list[Condition]] = {}
+    for c in conditions:
+        groups.setdefault(c.group, []).append(c)
+    keep = keep or records.columns
+    results = F.array(
+        *[F.struct(F.lit(g).alias("rule_group"), _group_case(cs).alias("hit")) for g, cs in sorted(groups.items())]
+    )
+    fired = F.filter(results, lambda x: x["hit"].isNotNull())
+    out = records.select(*keep, F.explode(fired).alias("_g"))
+    return out.select(
+        *keep,
+        F.col("_g.rule_group").alias("rule_group"),
+        F.col("_g.hit.rule_name").alias("rule_name"),
+        F.col("_g.hit.detail").alias("alarm_info_detail"),
+    )
+
+
+def guarded_threshold_groups(rules: DataFrame) -> list[Condition]:
+    """Rule groups in the guard-then-threshold shape: halt out of scope, tag above the threshold.
+
+    ``rules`` is a small rule table (one group per row); it is read on the
+    driver once, as rule text is compiled once.
+    """
+    out = []
+    for r in rules.collect():
+        field = r["scope_field"]
+        if field not in ("alarm_id", "task_type_name") or r["metric"] not in ("jitter", "time_cost", "dns_cost"):
+            continue
+        scope = r["scope_value"].replace("'", "''") if r["scope_value"] is not None else None
+        guard = f"NOT ({field} <=> '{scope}')" if scope is not None else "true"
+        metric = r["metric"]
+        threshold = "NULL" if r["threshold"] is None else repr(float(r["threshold"]))
+        test = f"{metric} IS NOT NULL AND NOT isnan({metric}) AND {metric} > {threshold}"
+        if r["write_once"]:
+            test += " AND alarm_info_detail IS NULL"
+        msg = (r["message"] or "null").replace("'", "''")
+        message = f"concat('{msg}', coalesce(id, 'null'))" if r["append_id"] else f"'{msg}'"
+        out.append(Condition(r["rule_name"], f"{r['rule_name']}:guard", int(r["salience"]) + 1, guard, HALT))
+        out.append(Condition(r["rule_name"], f"{r['rule_name']}:threshold", int(r["salience"]), test, TAG, message))
+    return out

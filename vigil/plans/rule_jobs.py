@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
-from vigil.operators import matching, rules
+from vigil.operators import custom_rules, matching, rules
 from vigil.sources import bus, rule_files, sinks, tables, templates
 
 RECORD_OUT = ("record_seq", "id", "alarm_id", "task_type_name", "test_time", "alarm_info_detail")
@@ -169,3 +169,11 @@ def upload_alarm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def notification_sink(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Notification lines of the template alarms."""
     return sinks.notification_lines(template_alarm_records(spark, data_dir), prefix)
+
+
+def custom_rule_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User rule groups over every record: the type-scoped live rules as guard-then-threshold groups."""
+    live = rules.active_rule_set(tables.rule_log(spark, data_dir))
+    groups = custom_rules.guarded_threshold_groups(live.where(F.col("scope_field") == F.lit("task_type_name")))
+    rec = tables.probe_records(spark, data_dir)
+    return custom_rules.run_rule_groups(rec, groups, keep=["record_seq", "alarm_id", "task_type_name"])

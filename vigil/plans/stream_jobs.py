@@ -439,3 +439,126 @@ def stream_moving_average_score(spark: SparkSession, data_dir: str) -> DataFrame
         None,
         lambda seq: count_windows.moving_scores(seq).drop("message"),
     )
+
+
+# ---------------------------------------------------------------- processing-time timer
+
+
+def wait_until_idle(query, max_wait_s: float) -> None:
+    """Wait until a running query has read input and has no more available, or until the deadline."""
+    import time
+
+    deadline = time.time() + max_wait_s
+    while time.time() < deadline:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+        read = sum(p.get("numInputRows", 0) for p in query.recentProgress)
+        st = query.status
+        if read > 0 and not st["isDataAvailable"] and not st["isTriggerActive"]:
+            return
+        time.sleep(0.5)
+    raise TimeoutError("streaming query did not finish reading its input in time")
+
+
+def wait_for_batches(query, n: int, max_wait_s: float) -> None:
+    """Wait until a running query completed ``n`` micro-batches, or until the deadline."""
+    import time
+
+    deadline = time.time() + max_wait_s
+    while time.time() < deadline:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+        if len(query.recentProgress) >= n:
+            return
+        time.sleep(0.5)
+    raise TimeoutError("scheduled query did not run in time")
+
+
+def run_timer_job(spark, records_path, templates_path, run_dir, duration_ms=5_000, threshold=3, trigger="1 second"):
+    """Start the processing-time timer job over template alarms; returns the running query."""
+    from vigil.streaming.timers import timer_notices
+
+    templates = spark.read.parquet(templates_path)
+    alarms = alarm_ops.alarm_projection(template_alarms(_records_stream(spark, records_path, None), templates))
+    return (
+        timer_notices(alarms, duration_ms, threshold)
+        .writeStream.format("parquet")
+        .option("path", f"{run_dir}/out")
+        .option("checkpointLocation", f"{run_dir}/checkpoint")
+        .outputMode("append")
+        .trigger(processingTime=trigger)
+        .start()
+    )
+
+
+def timer_job(spark: SparkSession, data_dir: str, duration_ms: int = 5_000, threshold: int = 3) -> DataFrame:
+    """Processing-time timer notices: run until the input is read and every open timer expired."""
+    import time
+
+    run = new_run_dir(spark, "timer_job")
+    q = run_timer_job(spark, _records_path(data_dir), tables.table_path(data_dir, tables.ALARM_TEMPLATES), run, duration_ms, threshold)
+    try:
+        wait_until_idle(q, max_wait_s=600)
+        time.sleep(duration_ms / 1000 + 3)
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise RuntimeError(f"streaming query failed: {q.exception()}")
+    return spark.read.schema("alarm_id string, opened_at bigint, alarm_count bigint, message string").parquet(f"{run}/out")
+
+
+# ---------------------------------------------------------------- template sync on a schedule
+
+
+def publish_snapshot(rules_df: DataFrame, store_dir: str, version: int) -> str:
+    """Write a complete rule store snapshot; readers take the newest one that finished (``_SUCCESS``)."""
+    path = f"{store_dir.rstrip('/')}/version={version}"
+    rules_df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def latest_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The newest complete rule store snapshot."""
+    store = BatchStore(spark, store_dir)
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(store_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            versions.append(int(name.split("=", 1)[1]))
+    if not versions:
+        raise FileNotFoundError(f"no complete snapshot in {store.root}")
+    return spark.read.parquet(f"{store_dir.rstrip('/')}/version={max(versions)}")
+
+
+def schedule_template_sync(spark: SparkSession, templates_path: str, rule_log_path: str, store_dir: str, run_dir: str, every: str = "10 seconds"):
+    """Run the template sync on a schedule; each trigger publishes a new snapshot.
+
+    A rate source serves as the clock and the checkpoint records which runs
+    happened, so a restarted scheduler continues its version numbers.
+    """
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def sync(_batch: DataFrame, batch_id: int) -> None:
+        stored = rules.active_rule_set(_read_rule_log(spark, rule_log_path))
+        synced = rules.rule_store_sync(stored, spark.read.parquet(templates_path))
+        publish_snapshot(synced, store_dir, batch_id)
+
+    return start_foreach_batch(clock, sync, f"{run_dir}/checkpoint", available_now=False, processing_time=every)
+
+
+def template_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One scheduled template sync; returns the published snapshot."""
+    run = new_run_dir(spark, "template_sync_job")
+    q = schedule_template_sync(
+        spark, tables.table_path(data_dir, tables.ALARM_TEMPLATES), _rule_log_path(data_dir), f"{run}/store", run
+    )
+    try:
+        wait_for_batches(q, 1, max_wait_s=300)
+    finally:
+        q.stop()
+    if q.exception() is not None:
+        raise RuntimeError(f"scheduled sync failed: {q.exception()}")
+    return latest_snapshot(spark, f"{run}/store")

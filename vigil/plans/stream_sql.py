@@ -36,6 +36,20 @@ upload_records AS (
 
 PROBE_INGEST_JOB = f"WITH {UPLOAD_RECORDS_CTE} SELECT * FROM upload_records"
 
+# Every message row (copies included) split into its object elements; fields as a text map.
+JSON_BATCH_EXPLODE = """
+WITH arrays AS (
+  SELECT partition, "offset", value::JSON AS v FROM upload_messages
+  WHERE value IS NOT NULL AND json_valid(value) AND json_type(value::JSON) = 'ARRAY'
+),
+elements AS (
+  SELECT partition, "offset", i::INTEGER AS pos, v -> CAST(i AS BIGINT) AS el
+  FROM arrays, unnest(range(0, CAST(json_array_length(v) AS BIGINT))) AS t(i)
+)
+SELECT partition, "offset", pos, el ->> 'id' AS id, el ->> 'task_type_name' AS task_type_name, el ->> 'alarm_id' AS alarm_id,
+       map_from_entries(list_transform(json_keys(el), lambda k: struct_pack(k := k, v := el ->> k))) AS fields
+FROM elements WHERE json_type(el) = 'OBJECT'"""
+
 # The single newest rule over time: latest written_at not after t, ties to the smallest name.
 _TIMELINE_CTE = """
 distinct_log AS (SELECT DISTINCT * FROM rule_log),

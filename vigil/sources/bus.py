@@ -64,15 +64,29 @@ def explode_results(messages: DataFrame) -> DataFrame:
     not objects are skipped without losing the rest of the array; ``pos`` keeps
     counting them. ``fields`` maps every key to its value as text.
     """
+    # Two parses of the array: as text elements and as variants. The variant tells objects from
+    # strings that merely look like objects, and keeps decimal numbers digit for digit; the text
+    # form keeps a trailing ".0" the variant drops.
+    texts = F.from_json(F.col("value"), "array<string>")
+    variants = F.from_json(F.col("value"), "array<variant>")
     elems = messages.select(
         "partition",
         "offset",
         "timestamp",
-        F.posexplode(F.from_json(F.col("value"), "array<variant>")).alias("pos", "element"),
+        F.posexplode(F.arrays_zip(texts.alias("text"), variants.alias("var"))).alias("pos", "element"),
     )
-    fields = F.expr("try_variant_get(element, '$', 'map<string,string>')")
-    is_object = F.schema_of_variant(F.col("element")).startswith("OBJECT")
-    out = elems.where(is_object).select(
+    as_text = F.from_json(F.col("element.text"), "map<string,string>")
+    as_var = F.expr("try_variant_get(element.var, '$', 'map<string,variant>')")
+    is_object = F.coalesce(F.schema_of_variant(F.col("element.var")).startswith("OBJECT"), as_text.isNotNull())
+
+    def json_text(_key: Column, text: Column, var: Column) -> Column:
+        var_text = var.cast("string")
+        decimal = F.schema_of_variant(var).startswith("DECIMAL")
+        keep_text = ~var_text.contains(".") & text.endswith(".0")
+        return F.when(var.isNull() | ~decimal | keep_text, text).otherwise(var_text)
+
+    fields = F.when(as_var.isNull(), as_text).otherwise(F.map_zip_with(as_text, as_var, json_text))
+    out = elems.where(is_object & as_text.isNotNull()).select(
         "partition",
         "offset",
         F.col("pos").cast("int").alias("pos"),
