@@ -395,23 +395,27 @@ def all_policies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed state with applyInPandasWithState
 
 
-def _stateful_count_job(spark: SparkSession, data_dir: str, name: str, k: int, policy: str | None, finish) -> DataFrame:
-    run = new_run_dir(spark, name)
-    templates = spark.read.parquet(tables.table_path(data_dir, tables.ALARM_TEMPLATES))
-    stream = _records_stream(spark, _records_path(data_dir), None)
-    alarms = alarm_ops.alarm_projection(template_alarms(stream, templates))
+def run_stateful_count(spark, records_path, templates_path, run_dir, k, policy, finish, max_files=None, available_now=True):
+    """Template alarms through per-key count state (``applyInPandasWithState``) into a file sink."""
+    templates = spark.read.parquet(templates_path)
+    alarms = alarm_ops.alarm_projection(template_alarms(_records_stream(spark, records_path, max_files), templates))
     if policy is not None:
         alarms = alarms.where(F.col("type") == F.lit(policy))
     out = finish(count_state.stateful_sequence(alarms, k))
     q = (
         out.writeStream.format("parquet")
-        .option("path", f"{run}/out")
-        .option("checkpointLocation", f"{run}/checkpoint")
+        .option("path", f"{run_dir}/out")
+        .option("checkpointLocation", f"{run_dir}/checkpoint")
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
     )
-    run_until_done(q)
+    q = q.trigger(availableNow=True).start() if available_now else q.start()
+    return _finish(q, available_now)
+
+
+def _stateful_count_job(spark: SparkSession, data_dir: str, name: str, k: int, policy: str | None, finish) -> DataFrame:
+    run = new_run_dir(spark, name)
+    templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
+    run_stateful_count(spark, _records_path(data_dir), templates, run, k, policy, finish)
     return spark.read.parquet(f"{run}/out")
 
 
