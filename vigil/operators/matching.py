@@ -56,9 +56,36 @@ def _with_validity(rules: DataFrame) -> DataFrame:
     return rules if "valid_from" in rules.columns else always_valid(rules)
 
 
-def with_candidates(records: DataFrame, rules: DataFrame) -> DataFrame:
+def _first_only(rules: DataFrame) -> DataFrame:
+    """Keep, per (scope, metric, threshold, validity), only the highest-priority rule.
+
+    Rules equal in those fields fire on exactly the same records, so for
+    first-match tagging of records without a detail only the first of them
+    can win. Type-scoped rule sets shrink to a handful of entries per type.
+    """
+    group = ["scope_field", "scope_value", "metric", "threshold", "valid_from", "valid_to"]
+    best = rules.where(F.col("threshold").isNotNull()).groupBy(*group).agg(F.min(_entry(rules)).alias("_e"))
+    return best.select(
+        "scope_field",
+        "scope_value",
+        "metric",
+        "threshold",
+        (-F.col("_e.neg_salience")).alias("salience"),
+        F.col("_e.rule_name").alias("rule_name"),
+        F.col("_e.write_once").alias("write_once"),
+        F.col("_e.message").alias("message"),
+        F.col("_e.append_id").alias("append_id"),
+        F.col("_e.version").alias("version"),
+        "valid_from",
+        "valid_to",
+    )
+
+
+def with_candidates(records: DataFrame, rules: DataFrame, first_only: bool = False) -> DataFrame:
     """Add ``_candidates``: every rule version in scope of the record, in priority order."""
     rules = _with_validity(rules)
+    if first_only:
+        rules = _first_only(rules)
     out = records
     arrays = []
     for field in SCOPE_FIELDS:
@@ -92,8 +119,8 @@ def tag_text(hit: Column) -> Column:
     return F.when(hit["append_id"], F.concat(jstr(hit["message"]), jstr(F.col("id")))).otherwise(jstr(hit["message"]))
 
 
-def _hits(records: DataFrame, rules: DataFrame, at: Column | None) -> DataFrame:
-    cands = with_candidates(records, rules)
+def _hits(records: DataFrame, rules: DataFrame, at: Column | None, first_only: bool = False) -> DataFrame:
+    cands = with_candidates(records, rules, first_only)
     return cands.withColumn("_hits", F.filter(F.col("_candidates"), lambda r: _fires(r, at))).drop("_candidates")
 
 
@@ -104,7 +131,7 @@ def tag_first(records: DataFrame, rules: DataFrame, at: Column | None = None) ->
     new detail or null), ``rule_name`` and ``rule_version`` of the tagging rule.
     ``at`` restricts rules to those in force at that instant (epoch µs).
     """
-    hits = _hits(records, rules, at)
+    hits = _hits(records, rules, at, first_only=True)
     first = F.when(F.col("alarm_info_detail").isNull(), F.array_min(F.col("_hits")))
     out = hits.withColumn("_hit", first).drop("_hits")
     return out.withColumn("tag", tag_text(F.col("_hit"))).select(
