@@ -35,7 +35,7 @@ def templates(spark, rows):
     return spark.createDataFrame(rows, "id string, task_type_name string, delete_flag int")
 
 
-# The seven shipped template rules: ids and task types (all active).
+# Seven active templates: ids and task types.
 SEVEN = [
     ("7D1L63i9", "PING"), ("EVqmOOan", "PING"), ("Fh2nlrYo", "PING"), ("ycyLEZhX", "PING"),
     ("LxASeYvA", "TRACE"), ("qOKBQ23U", "DNS"), ("YsSDAojb", "HTTP"),
@@ -43,7 +43,7 @@ SEVEN = [
 
 
 def twenty_four(spark):
-    """Records 1..24 in the rotation of the shipped synthetic source, every metric 1.524."""
+    """Records 1..24 rotating over six templates, 300 ms apart, every metric 1.524."""
     plan = {
         "EVqmOOan": ("PING", [1, 13]), "Fh2nlrYo": ("PING", [5, 17]), "7D1L63i9": ("PING", [9, 21]),
         "YsSDAojb": ("HTTP", [3, 7, 11, 15, 19, 23]), "qOKBQ23U": ("DNS", [2, 6, 10, 14, 18, 22]),
