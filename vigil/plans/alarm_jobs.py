@@ -9,17 +9,29 @@ from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, time_windows, timers
 from vigil.operators.matching import sized_broadcast
 from vigil.plans.rule_jobs import template_alarm_records
+from vigil.session import cut_lineage_if_large
 from vigil.sources import tables
 
 
 def _projected_with_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Template alarms as alarm rows on event time (the input of every window job)."""
+    """Template alarms as alarm rows on event time (the input of every window job).
+
+    The window operators read their input in several branches (counts and
+    last ids, per-bucket summaries and rows), so over a large record table the
+    alarms are checkpointed once rather than re-derived in each branch.
+    """
+    alarms = alarm_ops.alarm_projection(template_alarm_records(spark, data_dir))
+    return cut_lineage_if_large(alarms, tables.table_path(data_dir, tables.PROBE_RECORDS))
+
+
+def _projected_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Template alarm rows for single-branch jobs, left lazy."""
     return alarm_ops.alarm_projection(template_alarm_records(spark, data_dir))
 
 
 def alarm_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm rows with their policy fields."""
-    return _projected_with_type(spark, data_dir)
+    return _projected_once(spark, data_dir)
 
 
 def alarm_projection_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +42,7 @@ def alarm_projection_ingest_time(spark: SparkSession, data_dir: str) -> DataFram
 
 def policy_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routing flags of every alarm."""
-    return alarm_ops.policy_split(_projected_with_type(spark, data_dir))
+    return alarm_ops.policy_split(_projected_once(spark, data_dir))
 
 
 def event_time_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 1) -> DataFrame:
@@ -63,17 +75,17 @@ def sliding_time_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail summaries in 5-second windows every 3 seconds."""
-    return time_windows.policy_sliding_window(_projected_with_type(spark, data_dir))
+    return time_windows.policy_sliding_window(_projected_once(spark, data_dir))
 
 
 def policy_sliding_window_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail summaries in 2-second windows every 5 seconds, gaps uncovered."""
-    return time_windows.policy_sliding_window(_projected_with_type(spark, data_dir), 2_000, 5_000, 0)
+    return time_windows.policy_sliding_window(_projected_once(spark, data_dir), 2_000, 5_000, 0)
 
 
 def window_concat_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute detail summaries."""
-    return time_windows.window_concat_details(_projected_with_type(spark, data_dir))
+    return time_windows.window_concat_details(_projected_once(spark, data_dir))
 
 
 def window_threshold_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +94,7 @@ def window_threshold_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_window_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    return count_windows.count_window_single(_projected_with_type(spark, data_dir))
+    return count_windows.count_window_single(_projected_once(spark, data_dir))
 
 
 def count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
