@@ -89,3 +89,14 @@ def test_alarm_log_is_exactly_once_after_a_replayed_batch(spark, small, sliced):
     store.write(spark.createDataFrame(replay, spark.read.parquet(store.path(last)).schema), last)
     assert store.read_all().drop("batch_id").count() == before
     assert diff(spark_rows(store.read_all().drop("batch_id")), duck_rows(small, stream_sql.ALARM_LOG_APPEND_JOB)) is None
+
+
+def test_processing_time_timer_counts_a_single_batch(spark, small):
+    from vigil.plans import rule_sql
+
+    got = sorted((r.alarm_id, r.alarm_count) for r in stream_jobs.timer_job(spark, small, duration_ms=1000).collect())
+    want = duck_rows(
+        small,
+        f"WITH {rule_sql.TEMPLATE_ALARM_RECORDS_CTE} SELECT alarm_id, count(*) FROM template_alarms GROUP BY alarm_id HAVING count(*) >= 3",
+    )
+    assert got == sorted(want)

@@ -456,9 +456,8 @@ def wait_until_idle(query, max_wait_s: float) -> None:
     while time.time() < deadline:
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
-        read = sum(p.get("numInputRows", 0) for p in query.recentProgress)
-        st = query.status
-        if read > 0 and not st["isDataAvailable"] and not st["isTriggerActive"]:
+        read = sum(int(p["numInputRows"] or 0) for p in query.recentProgress)
+        if read > 0 and not query.status["isDataAvailable"]:
             return
         time.sleep(0.5)
     raise TimeoutError("streaming query did not finish reading its input in time")
