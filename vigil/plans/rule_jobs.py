@@ -8,47 +8,56 @@ from pyspark.sql import functions as F
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
 from vigil.operators import custom_rules, matching, rules
+from vigil.session import job
 from vigil.sources import bus, rule_files, sinks, tables, templates
 
 RECORD_OUT = ("record_seq", "id", "alarm_id", "task_type_name", "test_time", "alarm_info_detail")
 
 
+@job
 def template_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full scan of the template table."""
     return templates.template_scan(tables.alarm_templates(spark, data_dir))
 
 
+@job
 def active_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Templates with delete flag 0."""
     return rules.active_templates(tables.alarm_templates(spark, data_dir))
 
 
+@job
 def rules_by_alarm_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write-once alarm-id rules from the active templates."""
     return rules.rules_by_alarm_id(tables.alarm_templates(spark, data_dir))
 
 
+@job
 def rules_by_task_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwriting task-type rules from the active templates."""
     return rules.rules_by_task_type(tables.alarm_templates(spark, data_dir))
 
 
+@job
 def active_rule_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rules of the versioned store."""
     return rules.active_rule_set(tables.rule_log(spark, data_dir))
 
 
+@job
 def rule_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule file as one named rule text."""
     return rule_files.rule_store_scan(tables.rule_files(spark, data_dir))
 
 
+@job
 def rule_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after applying the current templates."""
     stored = rules.active_rule_set(tables.rule_log(spark, data_dir))
     return rules.rule_store_sync(stored, tables.alarm_templates(spark, data_dir))
 
 
+@job
 def metric_for_task_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's metric name and value, chosen by its own task type."""
     rec = tables.probe_records(spark, data_dir)
@@ -56,21 +65,25 @@ def metric_for_task_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.select("record_seq", m.alias("metric"), metric_value(m).alias("metric_value"))
 
 
+@job
 def scope_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records in and out of scope of the active template rules."""
     return matching.scope_guard(tables.probe_records(spark, data_dir), tables.alarm_templates(spark, data_dir))
 
 
+@job
 def threshold_predicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold test of in-scope records against their template's metric."""
     return matching.threshold_predicate(tables.probe_records(spark, data_dir), tables.alarm_templates(spark, data_dir))
 
 
+@job
 def annotate_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write-once annotation of every record."""
     return matching.annotate_alarm(tables.probe_records(spark, data_dir), tables.alarm_templates(spark, data_dir))
 
 
+@job
 def alarm_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that carry an alarm detail."""
     return matching.alarm_filter(tables.probe_records(spark, data_dir)).select(*RECORD_OUT)
@@ -86,11 +99,13 @@ def template_alarm_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_alarms(tables.probe_records(spark, data_dir), tables.alarm_templates(spark, data_dir))
 
 
+@job
 def alarms_from_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarm records found directly from the template table."""
     return template_alarm_records(spark, data_dir).select(*RECORD_OUT, "received_at")
 
 
+@job
 def task_type_rule_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms of the first task-type rule that fires (threshold zero)."""
     rec = tables.probe_records(spark, data_dir)
@@ -98,6 +113,7 @@ def task_type_rule_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("record_seq", "task_type_name", "alarm_id", "rule_name", "alarm_info_detail")
 
 
+@job
 def rule_match_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records tagged by the first live rule that fires."""
     rec = tables.probe_records(spark, data_dir)
@@ -113,6 +129,7 @@ def _all_matches(records: DataFrame, rule_set: DataFrame, at=None) -> DataFrame:
     return hits.unionByName(arrived)
 
 
+@job
 def rule_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (record, live rule that fires)."""
     rec = tables.probe_records(spark, data_dir)
@@ -120,6 +137,7 @@ def rule_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("record_seq", "rule_name", "alarm_id", "task_type_name", "alarm_info_detail")
 
 
+@job
 def rule_match_keyed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records tagged by the most recently written rule."""
     rec = tables.probe_records(spark, data_dir)
@@ -129,6 +147,7 @@ def rule_match_keyed_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rule_tag_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record, tagged when the newest rule fires on it."""
     rec = tables.probe_records(spark, data_dir)
@@ -147,18 +166,21 @@ def hot_update_alarms(records: DataFrame, rule_log: DataFrame) -> DataFrame:
     return matching.alarms_first_match(records, rules.rules_in_force(rule_log), at=matching.arrival_us())
 
 
+@job
 def rule_hot_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms under rules as changed while data streamed."""
     found = hot_update_alarms(tables.probe_records(spark, data_dir), tables.rule_log(spark, data_dir))
     return found.select(*RECORD_OUT, "rule_name", "rule_version")
 
 
+@job
 def json_batch_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per result object of every upload message."""
     out = bus.explode_results(tables.upload_messages(spark, data_dir))
     return out.select("partition", "offset", "pos", "id", "task_type_name", "alarm_id", "fields")
 
 
+@job
 def upload_alarm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alarms found in raw uploads against the active templates, in one batch pass."""
     recs = bus.upload_records(tables.upload_messages(spark, data_dir))
@@ -166,11 +188,13 @@ def upload_alarm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("partition", "offset", "pos", "id", "alarm_id", "test_time", "alarm_info_detail")
 
 
+@job
 def notification_sink(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Notification lines of the template alarms."""
     return sinks.notification_lines(template_alarm_records(spark, data_dir), prefix)
 
 
+@job
 def custom_rule_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """User rule groups over every record: the type-scoped live rules as guard-then-threshold groups."""
     live = rules.active_rule_set(tables.rule_log(spark, data_dir))

@@ -20,7 +20,7 @@ from vigil.functions.text import timer_message
 from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, matching, rules, time_windows, timers
 from vigil.plans.rule_jobs import hot_update_alarms, template_alarms
-from vigil.session import new_run_dir
+from vigil.session import job, new_run_dir
 from vigil.sources import bus, tables
 from vigil.sources.tables import PROBE_RECORD_SCHEMA, RULE_LOG_SCHEMA
 from vigil.streaming import count_state
@@ -78,6 +78,7 @@ def run_probe_stream_source(spark, source: str | None, run_dir: str, kafka_optio
     return _finish(q, available_now)
 
 
+@job
 def probe_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload topic as a stream of distinct messages with their bus position and time."""
     run = new_run_dir(spark, "probe_stream_source")
@@ -98,6 +99,7 @@ def run_probe_ingest(spark, source: str | None, run_dir: str, kafka_options=None
     return _finish(q, available_now)
 
 
+@job
 def probe_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed probe records from the upload stream, each bus position once."""
     run = new_run_dir(spark, "probe_ingest_job")
@@ -150,6 +152,7 @@ def every_rule_in_force(records: DataFrame, rule_log: DataFrame) -> DataFrame:
     return hits.unionByName(arrived)
 
 
+@job
 def tag_and_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads tagged by the newest rule in force, keeping records with a detail."""
     run = new_run_dir(spark, "tag_and_filter_job")
@@ -157,6 +160,7 @@ def tag_and_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
+@job
 def keyed_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads keyed by task type; the records the newest rule in force tags."""
     run = new_run_dir(spark, "keyed_rules_job")
@@ -164,6 +168,7 @@ def keyed_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
+@job
 def all_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads against every rule in force, one row per matching rule."""
     run = new_run_dir(spark, "all_rules_job")
@@ -189,6 +194,7 @@ def run_alarm_log_append(spark, records_path, rule_log_path, run_dir, max_files=
 ALARM_LOG_COLUMNS = ("record_seq", "id", "alarm_id", "task_type_name", "test_time", "alarm_info_detail", "rule_name", "rule_version")
 
 
+@job
 def alarm_log_append_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarm table after streaming all probe records."""
     run = new_run_dir(spark, "alarm_log_append_job")
@@ -212,6 +218,7 @@ def run_last_three(spark, records_path, rule_log_path, run_dir, max_files=None,
     return _finish(q, available_now)
 
 
+@job
 def last_three_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last-three status per template on every alarm of the record stream."""
     run = new_run_dir(spark, "last_three_job")
@@ -323,6 +330,7 @@ def run_five_minute_job(spark, records_path, rule_log_path, run_dir, max_files=N
     )
 
 
+@job
 def five_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices for templates with three time-policy alarms in a five-minute window, from the record stream."""
     run = new_run_dir(spark, "five_minute_job")
@@ -330,6 +338,7 @@ def five_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_or_empty(spark, job.results(), WINDOW_SCHEMA)
 
 
+@job
 def timer_job_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timer notices per template, late alarms dropped with a 1 s delay."""
     run = new_run_dir(spark, "timer_job_event_time")
@@ -338,6 +347,7 @@ def timer_job_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_or_empty(spark, job.results(), EPISODE_SCHEMA)
 
 
+@job
 def stream_sliding_time_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """30-second windows every second over the alarm stream, late alarms dropped."""
     run = new_run_dir(spark, "stream_sliding_time_threshold")
@@ -346,6 +356,7 @@ def stream_sliding_time_threshold(spark: SparkSession, data_dir: str) -> DataFra
     return _union_or_empty(spark, job.results(), WINDOW_SCHEMA)
 
 
+@job
 def stream_policy_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail summaries in 5-second windows every 3 seconds over the alarm stream."""
     run = new_run_dir(spark, "stream_policy_sliding_window")
@@ -385,6 +396,7 @@ def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None
     return run_event_time_job(spark, records_path, run_dir, to_alarms, emit, 1, max_files, available_now, flush)
 
 
+@job
 def all_policies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alarm policies over the record stream; returns the 5 s / 3 s summary branch."""
     run = new_run_dir(spark, "all_policies_job")
@@ -419,6 +431,7 @@ def _stateful_count_job(spark: SparkSession, data_dir: str, name: str, k: int, p
     return spark.read.parquet(f"{run}/out")
 
 
+@job
 def stream_count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tumbling count windows of five per template, kept in streaming state."""
     return _stateful_count_job(
@@ -426,6 +439,7 @@ def stream_count_window_tumbling(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+@job
 def stream_count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding count windows of the last five per template, kept in streaming state."""
     return _stateful_count_job(
@@ -433,6 +447,7 @@ def stream_count_window_sliding(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def stream_moving_average_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and mean score of the last five alarms per template, kept in streaming state."""
     return _stateful_count_job(
@@ -494,6 +509,7 @@ def run_timer_job(spark, records_path, templates_path, run_dir, duration_ms=5_00
     )
 
 
+@job
 def timer_job(spark: SparkSession, data_dir: str, duration_ms: int = 5_000, threshold: int = 3) -> DataFrame:
     """Processing-time timer notices: run until the input is read and every open timer expired."""
     import time
@@ -552,6 +568,7 @@ def schedule_template_sync(spark: SparkSession, templates_path: str, rule_log_pa
     return start_foreach_batch(clock, sync, f"{run_dir}/checkpoint", available_now=False, processing_time=every)
 
 
+@job
 def template_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled template sync; returns the published snapshot."""
     run = new_run_dir(spark, "template_sync_job")

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+import os
+import tempfile
 import uuid
+import zipfile
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Used below the cluster's default file system when the session names no folder.
+DEFAULT_CHECKPOINTS = "/tmp/checkpoints"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vigil") -> SparkSession:
@@ -26,19 +34,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "vigil
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder for checkpoints, job outputs and state snapshots.
 
-    Streaming checkpoints, job outputs and state snapshots all live below it,
-    so that any executor (and a restarted driver) can read them.
+    Taken from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
+    Where neither is set, a folder on the cluster's default file system is
+    used, which every executor can read.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a folder every executor can reach"
-        )
+        jvm = sc._jvm
+        fs = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        root = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(DEFAULT_CHECKPOINTS)).toString()
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -47,21 +56,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/vigil/{job}/{uuid.uuid4().hex}"
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``vigil`` importable on executors that do not have it installed.
 
-    Zips the package once per SparkContext and adds it with ``addPyFile``
+    Zips the package once per application and adds it with ``addPyFile``
     (the programmatic form of ``--py-files``).
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="vigil-pkg-"), "vigil.zip")
@@ -72,7 +77,22 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
+
+
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Mark ``run(spark, data_dir)`` as a job that can start on a bare session.
+
+    Times are read as UTC and the executors get the package before it runs.
+    """
+
+    @functools.wraps(run)
+    def started(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        ship_package(spark)
+        return run(spark, data_dir, *args, **options)
+
+    return started
 
 
 def cut_lineage(df):
