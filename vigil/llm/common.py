@@ -26,3 +26,9 @@ def whole_row(df: DataFrame, **own: Column) -> DataFrame:
     an operator adds. ``select("row.*")`` gives the table back.
     """
     return df.select(F.struct("*").alias("row"), *[value.alias(name) for name, value in own.items()])
+
+
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand Python functions few rows at once, as texts can be long."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import stored, whole_row
+from vigil.llm.common import in_small_batches, stored, whole_row
 
 WINDOW = 13
 SLICE_WORDS = 200_000
@@ -184,7 +184,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     empty benchmark hits nothing. Repeated items count once; a null ``item_id``
     counts as the empty text.
     """
-    out = whole_row(docs, text=F.col("text").cast("string"), hits=F.lit(None).cast(HITS_TYPE))
+    out = whole_row(in_small_batches(docs), text=F.col("text").cast("string"), hits=F.lit(None).cast(HITS_TYPE))
     for done, items in enumerate(_item_slices(benchmark, slice_words)):
         if done:  # so that no task holds more than one automaton
             out = stored(out, "benchmark_hits")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.llm.common import stored
+from vigil.llm.common import in_small_batches, stored
 from vigil.llm.urls import host_of
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -205,6 +205,6 @@ def extract_text(pages: DataFrame) -> DataFrame:
     A null or empty page, and one without any text outside menus and the like,
     has the empty text. Pages without a host vote together.
     """
-    agreed = stored(agreed_paths(pages), "agreed_paths").withColumnRenamed("host", "of_host")
+    agreed = stored(agreed_paths(in_small_batches(pages)), "agreed_paths").withColumnRenamed("host", "of_host")
     rows = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     return rows.join(agreed, F.col("host") == F.col("of_host"), "left").select("page_id", "url", _texts("html", "path").alias("text"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import whole_row
+from vigil.llm.common import in_small_batches, whole_row
 
 UNDETERMINED = "und"
 # Bounds of the training sample.
@@ -30,8 +30,8 @@ TRAINING_WORDS = 24_000
 # Longer words are read in pieces of this many bytes.
 PIECE_BYTES = 24
 _LETTERS = re.compile(r"[^\W\d_]+")
-_REMEMBERED_WORDS = 400_000
-_DOCUMENTS_AT_ONCE = 256
+_REMEMBERED_WORDS = 100_000
+_DOCUMENTS_AT_ONCE = 64
 _PREDICTION_TYPE = "struct<lang_pred: string, score: double>"
 
 
@@ -201,7 +201,7 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
     language, chosen by a hash of the text, and of these at most ``words``
     distinct words, the frequent ones more likely.
     """
-    known = docs.where("text is not null and lang is not null").select("text", "lang")
+    known = in_small_batches(docs).where("text is not null and lang is not null").select("text", "lang")
     counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
     if not counts:
         return None

@@ -25,15 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm.common import stored
+from vigil.llm.common import in_small_batches, stored
 from vigil.llm.token_counts import SETTLED, PairMerger
 
 SEQUENCE_TOKENS = 4096
 # Pieces that are packed together: neighbours on the curve.
 NEIGHBOURS = 8192
 _BUCKETS, _DIMENSIONS, _CURVE_BITS = 256, 3, 10
-_REMEMBERED_WORDS = 400_000
-_DOCUMENTS_AT_ONCE = 256
+_REMEMBERED_WORDS = 150_000
+_DOCUMENTS_AT_ONCE = 64
 # Stands between words while they are encoded; no token has this id.
 _BREAK = b"\xff\xff\xff\xff"
 _PIECES_TYPE = "struct<curve: long, doc_tokens: long, pieces: array<binary>>"
@@ -147,7 +147,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length:
         columns = [pa.array(np.concatenate([*keys, []]).astype(np.int64)), pa.array(sizes, pa.int64()), pa.array(pieces, pa.list_(pa.binary()))]
         return pa.StructArray.from_arrays(columns, ["curve", "doc_tokens", "pieces"])
 
-    cut_up = docs.select("doc_id", cut("text").alias("cut"), F.monotonically_increasing_id().alias("row"))
+    cut_up = in_small_batches(docs).select("doc_id", cut("text").alias("cut"), F.monotonically_increasing_id().alias("row"))
     rows = cut_up.select("row", "doc_id", "cut.curve", "cut.doc_tokens", F.posexplode("cut.pieces").alias("piece", "ids"))
     start = F.col("piece").cast("long") * length
     size = (F.octet_length("ids") / 4).cast("long")

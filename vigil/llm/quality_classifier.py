@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import stored
+from vigil.llm.common import in_small_batches, stored
 
 # Bounds of the training sample and of the classifier.
 TRAINING_DOCUMENTS = 12_000
@@ -169,7 +169,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
     ``accepted`` whether it reaches ``threshold``. Null and empty texts are judged
     by their site and their lack of words. Without labels all are accepted.
     """
-    model = train(docs, labels)
+    model = train(in_small_batches(docs), labels)
     row = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row")
     documents = stored(docs.select(row, host.alias("host"), path.alias("path"), evidence_column("text", model).alias("evidence")), "quality_evidence")
     good, n = labels.agg(F.count_if("good"), F.count("good")).first()

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import stored, whole_row
+from vigil.llm.common import in_small_batches, stored, whole_row
 from vigil.llm.components import connected_components
 
 BITS = 64
@@ -95,7 +95,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataF
     never the smallest, unless a component has no other. Repeated rows are
     returned as often as they occur; an empty table gives an empty table.
     """
-    light = stored(docs.select("doc_id", fingerprint_column("text", width).alias("fingerprint"), F.xxhash64("text").alias("text_hash")), "fingerprints")
+    light = stored(in_small_batches(docs).select("doc_id", fingerprint_column("text", width).alias("fingerprint"), F.xxhash64("text").alias("text_hash")), "fingerprints")
     distinct = stored(light.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     linked = connected_components(close_pairs(distinct.select("fingerprint"), max_bits)).withColumnRenamed("key", "fingerprint")
     roots = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))

@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vigil.llm.common import in_small_batches
+
 # How this kind of vocabulary cuts a text before merging.
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Characters beyond these may be letters to one Unicode version and not to another.
 SETTLED = re.compile("[\0-ԯ֐-תؠ-ۿ‐-⁰₠-₰぀-ゖ゠-ヿ一-龥가-힣]*")
 _NONE = np.iinfo(np.int32).max
-_REMEMBERED_WORDS = 400_000
-_DOCUMENTS_AT_ONCE = 256
+_REMEMBERED_WORDS = 150_000
+_DOCUMENTS_AT_ONCE = 64
 
 
 def _byte_signs() -> dict[str, int]:
@@ -138,7 +140,7 @@ def token_count_column(docs: DataFrame, tokenizer_file: str, text: str = "text")
     reads them. No begin or end tokens are added. Null and empty texts have 0.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = in_small_batches(docs).sparkSession.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
