@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from vigil.llm.common import in_small_batches, stored
 
 # Bounds of the training sample and of the classifier.
-TRAINING_DOCUMENTS = 12_000
-TERMS = 2_000
+TRAINING_DOCUMENTS = 8_000
+TERMS = 1_000
 _TERM = re.compile(r"[^\W_]+|[^\w\s]+")
 _LONGEST_TERM = 40
 
@@ -58,7 +58,8 @@ class TermClassifier:
         has = np.zeros((len(rows), len(names)), np.float32)
         for i, places in enumerate(rows):
             has[i, places] = 1
-        x, y = has[~held], good[~held].astype(np.float32)
+        x, y, held_out = has[~held], good[~held].astype(np.float32), has[held]
+        del has
         w, b = np.zeros(len(names), np.float32), np.float32(prior)
         mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
         for step in range(1, steps + 1):
@@ -69,7 +70,7 @@ class TermClassifier:
             move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             w -= move[:-1].astype(np.float32)
             b -= np.float32(move[-1])
-        scale = _calibrated(has[held] @ w + b, good[held])
+        scale = _calibrated(held_out @ w + b, good[held])
         return cls({n: float(scale * v) for n, v in zip(names, w)}, float(scale * b - prior))
 
 
