@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from vigil.llm.common import in_small_batches, stored
 
 # Bounds of the training sample and of the classifier.
-TRAINING_DOCUMENTS = 8_000
-TERMS = 1_000
+TRAINING_DOCUMENTS = 12_000
+TERMS = 2_000
 _TERM = re.compile(r"[^\W_]+|[^\w\s]+")
 _LONGEST_TERM = 40
 
@@ -51,26 +51,27 @@ class TermClassifier:
         return self.bias + sum(get(term, 0.0) for term in terms(text))
 
     @classmethod
-    def fit(cls, names: list[str], rows: list[list[int]], good: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 2e-4) -> TermClassifier:
+    def fit(cls, names: list[str], rows: list[list[int]], good: np.ndarray, steps: int = 900, batch: int = 2000, rate: float = 0.05, decay: float = 2e-4) -> TermClassifier:
         """``rows``: for each document the places of its terms in ``names``. Every third document only calibrates."""
         held = np.arange(len(rows)) % 3 == 0
         prior = np.log((good[~held].sum() + 1) / ((~good[~held]).sum() + 1))
-        has = np.zeros((len(rows), len(names)), np.float32)
+        has = np.zeros((len(rows), len(names)), bool)
         for i, places in enumerate(rows):
-            has[i, places] = 1
-        x, y, held_out = has[~held], good[~held].astype(np.float32), has[held]
-        del has
+            has[i, places] = True
+        learnt = np.random.default_rng(0).permutation(np.flatnonzero(~held))
         w, b = np.zeros(len(names), np.float32), np.float32(prior)
         mean, square = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
         for step in range(1, steps + 1):
-            error = (1 / (1 + np.exp(-(x @ w + b))) - y) / len(y)
+            drawn = np.take(learnt, np.arange(step * batch, (step + 1) * batch), mode="wrap") if len(learnt) > batch else learnt
+            x = has[drawn].astype(np.float32)
+            error = (1 / (1 + np.exp(-(x @ w + b))) - good[drawn]) / max(len(drawn), 1)
             g = np.append(x.T @ error + decay * w, error.sum())
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
-            move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            move = rate * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
             w -= move[:-1].astype(np.float32)
             b -= np.float32(move[-1])
-        scale = _calibrated(held_out @ w + b, good[held])
+        scale = _calibrated(has[held].astype(np.float32) @ w + b, good[held])
         return cls({n: float(scale * v) for n, v in zip(names, w)}, float(scale * b - prior))
 
 
