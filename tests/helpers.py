@@ -37,17 +37,17 @@ def templates(spark, rows):
 
 # Seven active templates: ids and task types.
 SEVEN = [
-    ("7D1L63i9", "PING"), ("EVqmOOan", "PING"), ("Fh2nlrYo", "PING"), ("ycyLEZhX", "PING"),
-    ("LxASeYvA", "TRACE"), ("qOKBQ23U", "DNS"), ("YsSDAojb", "HTTP"),
+    ("PingWest", "PING"), ("PingEast", "PING"), ("PingHome", "PING"), ("PingIdle", "PING"),
+    ("TraceOne", "TRACE"), ("DnsMain1", "DNS"), ("HttpShop", "HTTP"),
 ]
 
 
 def twenty_four(spark):
     """Records 1..24 rotating over six templates, 300 ms apart, every metric 1.524."""
     plan = {
-        "EVqmOOan": ("PING", [1, 13]), "Fh2nlrYo": ("PING", [5, 17]), "7D1L63i9": ("PING", [9, 21]),
-        "YsSDAojb": ("HTTP", [3, 7, 11, 15, 19, 23]), "qOKBQ23U": ("DNS", [2, 6, 10, 14, 18, 22]),
-        "LxASeYvA": ("TRACE", [4, 8, 12, 16, 20, 24]),
+        "PingEast": ("PING", [1, 13]), "PingHome": ("PING", [5, 17]), "PingWest": ("PING", [9, 21]),
+        "HttpShop": ("HTTP", [3, 7, 11, 15, 19, 23]), "DnsMain1": ("DNS", [2, 6, 10, 14, 18, 22]),
+        "TraceOne": ("TRACE", [4, 8, 12, 16, 20, 24]),
     }
     rows = []
     for aid, (ttype, ids) in plan.items():

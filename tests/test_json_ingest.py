@@ -2,7 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from vigil.operators.alarms import parity_policy
 from vigil.sources import bus
+from vigil.sources.result_json import result_objects
 
 # Made-up upload values for the test, malformed ones on purpose.
 VALUES = [
@@ -44,3 +46,25 @@ def test_field_text_keeps_json_number_text(spark):
 def test_bus_copies_count_once(spark):
     msgs = _messages(spark)
     assert bus.upload_records(msgs.unionByName(msgs)).count() == 5
+
+
+def test_what_is_json_and_what_is_not(spark):
+    assert [(o["pos"], dict(o["fields"])) for o in result_objects('[{"id":"1","id":"2"},{"id":"3"}]')] == [(0, {"id": "2"}), (1, {"id": "3"})]
+    for value in ("[{'id':'1'}]", '[{"id":NaN}]', '[{"id":"1"}] more', '[{"id":"1"}]]', "[" * 100_000):
+        assert result_objects(value) == []
+
+
+def test_numbers_keep_their_text():
+    fields = dict(result_objects('[{"a":1e-05,"b":1.50,"c":{"d":[1.0,true,null,"é\\n"]},"e":"\\ud800"}]')[0]["fields"])
+    assert fields == {"a": "1e-05", "b": "1.50", "c": '{"d":[1.0,true,null,"é\\n"]}', "e": "\ufffd"}
+
+
+def test_only_integers_and_digits_are_times(spark):
+    value = '[{"test_time":-5},{"test_time":"-5"},{"test_time":"7"},{"test_time":7.0},{"test_time":"7\\n"}]'
+    messages = _messages(spark).limit(1).withColumn("value", F.lit(value))
+    assert [r.test_time for r in bus.typed_results(bus.explode_results(messages)).sort("pos").collect()] == [-5, None, 7, None, None]
+
+
+def test_an_id_with_a_line_break_has_no_policy(spark):
+    ids = spark.createDataFrame([("12",), ("13",), ("12\n",), ("",), (None,)], "id string")
+    assert [r[0] for r in ids.select(parity_policy(F.col("id"))).collect()] == ["time", "count", None, None, None]

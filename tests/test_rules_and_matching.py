@@ -51,7 +51,7 @@ def test_unknown_or_null_alarm_id_gives_no_alarm(spark):
 
 def test_arrived_detail_kept_once_and_never_retagged(spark):
     t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
-    recs = spark.createDataFrame([record(1, "1", "PING", "EVqmOOan", T0, jitter=5.0, detail="agent 标记")], RECORD_DDL)
+    recs = spark.createDataFrame([record(1, "1", "PING", "PingEast", T0, jitter=5.0, detail="agent 标记")], RECORD_DDL)
     out = rule_jobs.template_alarms(recs, t).collect()
     assert len(out) == 1 and out[0].alarm_info_detail == "agent 标记" and out[0].rule_name is None
 
@@ -59,10 +59,10 @@ def test_arrived_detail_kept_once_and_never_retagged(spark):
 def test_first_match_vs_all_matches_on_type_rules(spark):
     t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
     type_rules = rules.rules_by_task_type(t)
-    recs = spark.createDataFrame([record(1, "1", "PING", "EVqmOOan", T0, jitter=0.5)], RECORD_DDL)
+    recs = spark.createDataFrame([record(1, "1", "PING", "PingEast", T0, jitter=0.5)], RECORD_DDL)
     assert matching.tag_all(recs, type_rules).count() == 4
     first = matching.alarms_first_match(recs, type_rules).collect()
-    assert [r.rule_name for r in first] == ["7D1L63i9"]
+    assert [r.rule_name for r in first] == ["PingWest"]
 
 
 def test_twenty_four_records_all_alarm(spark):

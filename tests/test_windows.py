@@ -27,7 +27,7 @@ def test_count_windows_of_twenty_four(spark):
     a = _fixture_alarms(spark)
     assert count_windows.count_window_single(a).count() == 12
     tumbling = count_windows.count_window_tumbling(a).collect()
-    assert [(r.alarm_id, r.task_ids) for r in tumbling] == [("YsSDAojb", "[3, 7, 11]")]
+    assert [(r.alarm_id, r.task_ids) for r in tumbling] == [("HttpShop", "[3, 7, 11]")]
     sliding = sorted(r.task_ids for r in count_windows.count_window_sliding(a).collect())
     assert sliding == ["[3, 7, 11, 15, 19]", "[7, 11, 15, 19, 23]"]
     evicting = count_windows.count_window_evicting(a).collect()
@@ -38,10 +38,10 @@ def test_policy_windows_of_twenty_four(spark):
     a = _fixture_alarms(spark)
     w = time_windows.policy_sliding_window(a)
     assert w.count() == 21
-    q = {r.window_start - T0: r.summary.count(";") for r in w.where(F.col("alarm_id") == "qOKBQ23U").collect()}
+    q = {r.window_start - T0: r.summary.count(";") for r in w.where(F.col("alarm_id") == "DnsMain1").collect()}
     assert q == {-3000: 2, 0: 4, 3000: 3, 6000: 1}
     five = time_windows.five_minute_tumbling(a).where("fired").collect()
-    assert sorted((r.alarm_id, r.task_ids) for r in five) == [("LxASeYvA", "[16, 20, 24]"), ("qOKBQ23U", "[14, 18, 22]")]
+    assert sorted((r.alarm_id, r.task_ids) for r in five) == [("TraceOne", "[16, 20, 24]"), ("DnsMain1", "[14, 18, 22]")]
 
 
 def test_sliding_window_membership_edges(spark):

@@ -31,8 +31,8 @@ ALARM_COLUMNS = (
 
 def parity_policy(record_id: Column) -> Column:
     """``time`` for an all-digit id ending in an even digit, ``count`` for odd, null otherwise."""
-    digits = record_id.rlike("^[0-9]+$")
-    last = F.substring(record_id, -1, 1).cast("int")
+    digits = record_id.rlike(r"^[0-9]+\z")
+    last = F.substring(record_id, -1, 1).try_cast("int")
     return F.when(digits & (last % 2 == 0), F.lit("time")).when(digits, F.lit("count"))
 
 

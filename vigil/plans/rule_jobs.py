@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
-from vigil.operators import custom_rules, matching, rules
+from vigil.operators import matching, rules, user_conditions
 from vigil.session import job
 from vigil.sources import bus, rule_files, sinks, tables, templates
 
@@ -196,8 +196,33 @@ def notification_sink(spark: SparkSession, data_dir: str, prefix: str = "") -> D
 
 @job
 def custom_rule_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User rule groups over every record: the type-scoped live rules as guard-then-threshold groups."""
-    live = rules.active_rule_set(tables.rule_log(spark, data_dir))
-    groups = custom_rules.guarded_threshold_groups(live.where(F.col("scope_field") == F.lit("task_type_name")))
-    rec = tables.probe_records(spark, data_dir)
-    return custom_rules.run_rule_groups(rec, groups, keep=["record_seq", "alarm_id", "task_type_name"])
+    """What every group of user-written conditions makes of each record."""
+    return user_conditions.all_group_tags(tables.probe_records(spark, data_dir), tables.read_table(spark, data_dir, "user_conditions"))
+
+
+@job
+def user_condition_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms found with the conditions that users wrote."""
+    return user_conditions.condition_alarms(tables.probe_records(spark, data_dir), tables.read_table(spark, data_dir, "user_conditions"))
+
+
+@job
+def rule_store_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published snapshot of the rule store with the number of its rules."""
+    runs = tables.read_table(spark, data_dir, "snapshot_runs").where("published_at is not null")
+    rules_of = tables.read_table(spark, data_dir, "snapshot_rules").groupBy("snapshot_version").agg(F.count_distinct("rule_name").alias("rule_count"))
+    return runs.join(rules_of, "snapshot_version", "left").select(
+        "snapshot_version", "published_at", F.coalesce("rule_count", F.lit(0)).cast("long").alias("rule_count")
+    )
+
+
+@job
+def alarm_rate_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and alarms of each template by hour, and the share that alarmed."""
+    hour = (F.floor(F.col("test_time") / 3_600_000) * 3_600_000).cast("long").alias("hour_start")
+    per_hour = lambda df, name: df.where("test_time is not null").groupBy("alarm_id", hour).agg(F.count(F.lit(1)).alias(name))
+    known = tables.alarm_templates(spark, data_dir).select(F.col("id").alias("alarm_id")).distinct()
+    records = per_hour(tables.probe_records(spark, data_dir), "record_count").join(known, "alarm_id", "left_semi")
+    counts = records.join(per_hour(template_alarm_records(spark, data_dir), "alarm_count"), ["alarm_id", "hour_start"], "left")
+    counts = counts.withColumn("alarm_count", F.coalesce("alarm_count", F.lit(0)))
+    return counts.withColumn("alarm_share", F.col("alarm_count") / F.col("record_count"))

@@ -21,10 +21,11 @@ from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, matching, rules, time_windows, timers
 from vigil.plans.rule_jobs import hot_update_alarms, template_alarms
 from vigil.session import job, new_run_dir
-from vigil.sources import bus, tables
+from vigil.sources import bus, sinks, tables
 from vigil.sources.tables import PROBE_RECORD_SCHEMA, RULE_LOG_SCHEMA
 from vigil.streaming import count_state
 from vigil.streaming.event_time import EventTimeJob, closing_between, time_range
+from vigil.streaming.positions import TakenPositions
 from vigil.streaming.runner import run_until_done, start_foreach_batch
 from vigil.streaming.store import BatchStore
 
@@ -64,18 +65,24 @@ def _union_or_empty(spark: SparkSession, df: DataFrame | None, schema: str) -> D
 # ---------------------------------------------------------------- bus source and ingest
 
 
-def run_probe_stream_source(spark, source: str | None, run_dir: str, kafka_options=None, available_now=True):
-    """Distinct bus messages landed as a table (file sink, exactly-once with its commit log)."""
-    messages = bus.distinct_messages(bus.read_bus_stream(spark, path=source, kafka_options=kafka_options))
-    out = messages.select("key", "value", "partition", "offset", "timestamp")
-    q = (
-        out.writeStream.format("parquet")
-        .option("path", f"{run_dir}/out")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-    )
-    q = q.trigger(availableNow=True).start() if available_now else q.start()
-    return _finish(q, available_now)
+def _run_bus_job(spark, source, run_dir, write, kafka_options=None, available_now=True, max_files=None):
+    """Call ``write(messages, batch_id)`` with the new messages of every micro-batch, each bus position once."""
+    taken = TakenPositions(spark, f"{run_dir}/positions")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write(taken.new_messages(batch, batch_id), batch_id)
+        batch.unpersist()
+
+    messages = bus.read_bus_stream(spark, source, kafka_options, max_files)
+    return _finish(start_foreach_batch(messages, handle, f"{run_dir}/checkpoint", available_now), available_now)
+
+
+def run_probe_stream_source(spark, source: str | None, run_dir: str, kafka_options=None, available_now=True, max_files=None):
+    """Land distinct bus messages as a table."""
+    out = BatchStore(spark, f"{run_dir}/out")
+    land = lambda new, batch_id: out.write(new.select("key", "value", "partition", "offset", "timestamp"), batch_id)
+    return _run_bus_job(spark, source, run_dir, land, kafka_options, available_now, max_files)
 
 
 @job
@@ -83,20 +90,14 @@ def probe_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload topic as a stream of distinct messages with their bus position and time."""
     run = new_run_dir(spark, "probe_stream_source")
     run_probe_stream_source(spark, _bus_path(data_dir), run)
-    return spark.read.parquet(f"{run}/out")
+    return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
-def run_probe_ingest(spark, source: str | None, run_dir: str, kafka_options=None, available_now=True):
-    """Split uploads into typed result records and land them (file sink, exactly-once)."""
-    records = bus.upload_records(bus.read_bus_stream(spark, path=source, kafka_options=kafka_options))
-    q = (
-        records.writeStream.format("parquet")
-        .option("path", f"{run_dir}/out")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-    )
-    q = q.trigger(availableNow=True).start() if available_now else q.start()
-    return _finish(q, available_now)
+def run_probe_ingest(spark, source: str | None, run_dir: str, kafka_options=None, available_now=True, max_files=None):
+    """Split uploads into typed result records and land them."""
+    out = BatchStore(spark, f"{run_dir}/out")
+    land = lambda new, batch_id: out.write(bus.typed_results(bus.explode_results(new)), batch_id)
+    return _run_bus_job(spark, source, run_dir, land, kafka_options, available_now, max_files)
 
 
 @job
@@ -104,24 +105,23 @@ def probe_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed probe records from the upload stream, each bus position once."""
     run = new_run_dir(spark, "probe_ingest_job")
     run_probe_ingest(spark, _bus_path(data_dir), run)
-    return spark.read.parquet(f"{run}/out")
+    return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
 # ---------------------------------------------------------------- rule jobs on the bus
 
 
-def _bus_rule_job(spark, source, rule_log_path, run_dir, tagger, kafka_options=None, available_now=True, prefix=""):
-    records = bus.upload_records(bus.read_bus_stream(spark, path=source, kafka_options=kafka_options))
+def run_bus_rule_job(spark, source, rule_log_path, run_dir, tagger, kafka_options=None, available_now=True, max_files=None, prefix=""):
+    """Tag the records of new uploads, land them, and write a notification line for each."""
     out = BatchStore(spark, f"{run_dir}/out")
-    notices = BatchStore(spark, f"{run_dir}/notifications")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = tagger(batch, _read_rule_log(spark, rule_log_path))
-        out.write(rows, batch_id)
-        notices.write(rows.select(F.concat(F.lit(prefix), F.col("alarm_info_detail")).alias("line")), batch_id)
+    def tag(new: DataFrame, batch_id: int) -> None:
+        records = bus.typed_results(bus.explode_results(new))
+        out.write(tagger(records, _read_rule_log(spark, rule_log_path)), batch_id)
+        lines = out.read_batch(batch_id).select(F.concat(F.lit(prefix), F.col("alarm_info_detail")).alias("line"))
+        sinks.write_batch_lines(lines, f"{run_dir}/notifications", batch_id)
 
-    q = start_foreach_batch(records, handle, f"{run_dir}/checkpoint", available_now)
-    return _finish(q, available_now)
+    return _run_bus_job(spark, source, run_dir, tag, kafka_options, available_now, max_files)
 
 
 def tag_with_newest_rule(records: DataFrame, rule_log: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def every_rule_in_force(records: DataFrame, rule_log: DataFrame) -> DataFrame:
 def tag_and_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads tagged by the newest rule in force, keeping records with a detail."""
     run = new_run_dir(spark, "tag_and_filter_job")
-    _bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, tag_with_newest_rule)
+    run_bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, tag_with_newest_rule)
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
@@ -164,7 +164,7 @@ def tag_and_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads keyed by task type; the records the newest rule in force tags."""
     run = new_run_dir(spark, "keyed_rules_job")
-    _bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, keyed_newest_rule)
+    run_bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, keyed_newest_rule)
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
@@ -172,7 +172,7 @@ def keyed_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uploads against every rule in force, one row per matching rule."""
     run = new_run_dir(spark, "all_rules_job")
-    _bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, every_rule_in_force)
+    run_bus_rule_job(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, every_rule_in_force)
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
@@ -212,6 +212,7 @@ def run_last_three(spark, records_path, rule_log_path, run_dir, max_files=None,
         projected = alarm_ops.alarm_projection_ingest_time(found).persist()
         seq = count_state.carry_recent(projected, state, batch_id, 3)
         out.write(count_windows.evicting_status(seq, 3), batch_id)
+        sinks.write_batch_lines(out.read_batch(batch_id).select(F.col("message").alias("line")), f"{run_dir}/notifications", batch_id)
         projected.unpersist()
 
     q = start_foreach_batch(_records_stream(spark, records_path, max_files), handle, f"{run_dir}/checkpoint", available_now)
@@ -259,6 +260,7 @@ class EpisodeNotices:
 
     def __init__(self, spark: SparkSession, root: str, duration_ms: int, threshold: int):
         self.state = BatchStore(spark, f"{root}/episode_state")
+        self.found = BatchStore(spark, f"{root}/episodes")
         self.duration = duration_ms
         self.threshold = threshold
 
@@ -275,7 +277,8 @@ class EpisodeNotices:
             )
         eps = timers.episodes(keyed, "alarm_id", self.duration)
         final = eps if new_wm is None else eps.where(F.col("episode_end") <= F.lit(new_wm))
-        final = final.persist()
+        self.found.write(final, batch_id)
+        final = self.found.read_batch(batch_id)
         upd = final.groupBy(
             F.coalesce(F.col("alarm_id"), F.lit("")).alias("_k"), F.col("alarm_id").isNull().alias("_kn")
         ).agg(F.max("episode_end").alias("next_start"))
@@ -300,8 +303,12 @@ def _template_projection(spark: SparkSession, templates_path: str):
     return to_alarms
 
 
-def run_event_time_job(spark, records_path, run_dir, to_alarms, emit, delay_ms, max_files=None, available_now=True, flush=True) -> EventTimeJob:
-    """Stream records through ``to_alarms`` and an event-time emitter; flush at the end of a bounded input."""
+def run_event_time_job(spark, records_path, run_dir, to_alarms, emit, delay_ms, max_files=None, available_now=True, flush=False) -> EventTimeJob:
+    """Stream records through ``to_alarms`` and an event-time emitter.
+
+    ``flush`` closes the windows that are still open, for input that has ended;
+    a job that will be resumed keeps them open.
+    """
     job = EventTimeJob(spark, run_dir, to_alarms, emit, delay_ms)
     q = start_foreach_batch(_records_stream(spark, records_path, max_files), job, f"{run_dir}/checkpoint", available_now)
     _finish(q, available_now)
@@ -315,7 +322,7 @@ SUMMARY_SCHEMA = "alarm_id string, window_start bigint, window_end bigint, alarm
 EPISODE_SCHEMA = "alarm_id string, episode_start bigint, episode_end bigint, alarm_count bigint, message string"
 
 
-def run_five_minute_job(spark, records_path, rule_log_path, run_dir, max_files=None, available_now=True, flush=True) -> EventTimeJob:
+def run_five_minute_job(spark, records_path, rule_log_path, run_dir, max_files=None, available_now=True, flush=False) -> EventTimeJob:
     """Five-minute notices under rules as changed while running."""
     return run_event_time_job(
         spark,
@@ -334,7 +341,7 @@ def run_five_minute_job(spark, records_path, rule_log_path, run_dir, max_files=N
 def five_minute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notices for templates with three time-policy alarms in a five-minute window, from the record stream."""
     run = new_run_dir(spark, "five_minute_job")
-    job = run_five_minute_job(spark, _records_path(data_dir), _rule_log_path(data_dir), run)
+    job = run_five_minute_job(spark, _records_path(data_dir), _rule_log_path(data_dir), run, flush=True)
     return _union_or_empty(spark, job.results(), WINDOW_SCHEMA)
 
 
@@ -343,7 +350,7 @@ def timer_job_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timer notices per template, late alarms dropped with a 1 s delay."""
     run = new_run_dir(spark, "timer_job_event_time")
     emit = EpisodeNotices(spark, run, timers.DEFAULT_DURATION_MS, timers.DEFAULT_THRESHOLD)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _hot_update_projection(spark, _rule_log_path(data_dir)), emit, 1000)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _hot_update_projection(spark, _rule_log_path(data_dir)), emit, 1000, flush=True)
     return _union_or_empty(spark, job.results(), EPISODE_SCHEMA)
 
 
@@ -352,7 +359,7 @@ def stream_sliding_time_threshold(spark: SparkSession, data_dir: str) -> DataFra
     """30-second windows every second over the alarm stream, late alarms dropped."""
     run = new_run_dir(spark, "stream_sliding_time_threshold")
     templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_notices(30_000, 1_000), 1)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_notices(30_000, 1_000), 1, flush=True)
     return _union_or_empty(spark, job.results(), WINDOW_SCHEMA)
 
 
@@ -361,26 +368,26 @@ def stream_policy_sliding_window(spark: SparkSession, data_dir: str) -> DataFram
     """Detail summaries in 5-second windows every 3 seconds over the alarm stream."""
     run = new_run_dir(spark, "stream_policy_sliding_window")
     templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_summaries(5_000, 3_000), 1)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_summaries(5_000, 3_000), 1, flush=True)
     return _union_or_empty(spark, job.results(), SUMMARY_SCHEMA)
 
 
-def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None, available_now=True, flush=True) -> EventTimeJob:
+def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None, available_now=True, flush=False) -> EventTimeJob:
     """Every alarm printed; time alarms to 30 s / 1 s last-three windows; count alarms to single,
     tumbling-five and sliding-five count windows; summaries of 5 s / 3 s windows returned."""
-    printed = BatchStore(spark, f"{run_dir}/alarms_printed")
     single = BatchStore(spark, f"{run_dir}/count_single")
     tumbling = BatchStore(spark, f"{run_dir}/count_tumbling")
     sliding = BatchStore(spark, f"{run_dir}/count_sliding")
     count_state_store = BatchStore(spark, f"{run_dir}/count_state")
     sliding_time = BatchStore(spark, f"{run_dir}/time_sliding")
+    summaries = BatchStore(spark, f"{run_dir}/summaries")
     base = _hot_update_projection(spark, rule_log_path)
     time_emit = window_notices(30_000, 1_000)
     summary_emit = window_summaries(5_000, 3_000)
 
     def to_alarms(batch: DataFrame, batch_id: int) -> DataFrame:
         alarms = base(batch, batch_id).persist()
-        printed.write(alarms.select("record_seq", F.col("alarm_info_detail").alias("line")), batch_id)
+        sinks.write_batch_lines(alarms.select(F.col("alarm_info_detail").alias("line")), f"{run_dir}/alarms_printed", batch_id)
         counted = alarms.where(F.col("type") == F.lit("count"))
         single.write(count_windows.count_window_single(counted), batch_id)
         seq = count_state.carry_recent(counted, count_state_store, batch_id, 5).persist()
@@ -391,7 +398,10 @@ def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None
 
     def emit(log: DataFrame, old_wm, new_wm, batch_id: int) -> DataFrame:
         sliding_time.write(time_emit(log, old_wm, new_wm, batch_id), batch_id)
-        return summary_emit(log, old_wm, new_wm, batch_id)
+        summaries.write(summary_emit(log, old_wm, new_wm, batch_id), batch_id)
+        written = summaries.read_batch(batch_id)
+        sinks.write_batch_lines(written.select(F.col("summary").alias("line")), f"{run_dir}/summaries_printed", batch_id)
+        return written
 
     return run_event_time_job(spark, records_path, run_dir, to_alarms, emit, 1, max_files, available_now, flush)
 
@@ -400,7 +410,7 @@ def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None
 def all_policies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alarm policies over the record stream; returns the 5 s / 3 s summary branch."""
     run = new_run_dir(spark, "all_policies_job")
-    job = run_all_policies(spark, _records_path(data_dir), _rule_log_path(data_dir), run)
+    job = run_all_policies(spark, _records_path(data_dir), _rule_log_path(data_dir), run, flush=True)
     return _union_or_empty(spark, job.results(), SUMMARY_SCHEMA)
 
 

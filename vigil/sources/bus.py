@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.sources.result_json import result_objects_column
 from vigil.sources.tables import UPLOAD_SCHEMA, stream_table
 
 MESSAGE_KEY = ("topic", "partition", "offset")
@@ -44,64 +45,23 @@ def read_bus_stream(
     return stream_table(spark, path, UPLOAD_SCHEMA, max_files_per_trigger)
 
 
-def distinct_messages(messages: DataFrame, redelivery_delay: str = "10 minutes") -> DataFrame:
-    """One row per bus position.
-
-    On a stream, state is kept per position until the append-time watermark
-    passes it; a copy carries its original append time, so a copy older than
-    the watermark is dropped as late and a newer one is caught by the state.
-    In batch this is a plain distinct on the key.
-    """
-    if messages.isStreaming:
-        return messages.withWatermark("timestamp", redelivery_delay).dropDuplicatesWithinWatermark(list(MESSAGE_KEY))
+def distinct_messages(messages: DataFrame) -> DataFrame:
+    """One row per bus position of a batch of messages; copies are equal, so any of them will do."""
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
 def explode_results(messages: DataFrame) -> DataFrame:
-    """One row per JSON object in each message's array (``json_batch_explode``).
+    """One row per JSON object in each message's array.
 
     Null, blank, malformed and non-array values give no rows. Elements that are
     not objects are skipped without losing the rest of the array; ``pos`` keeps
-    counting them. ``fields`` maps every key to its value as text.
+    counting them. ``fields`` maps every key to its value as text, and
+    ``integers`` names the keys whose value is a JSON integer.
     """
-    # Two parses of the array: as text elements and as variants. The variant tells objects from
-    # strings that merely look like objects, and keeps decimal numbers digit for digit; the text
-    # form keeps a trailing ".0" the variant drops.
-    texts = F.from_json(F.col("value"), "array<string>")
-    variants = F.from_json(F.col("value"), "array<variant>")
-    elems = messages.select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.posexplode(F.arrays_zip(texts.alias("text"), variants.alias("var"))).alias("pos", "element"),
-    )
-    as_text = F.from_json(F.col("element.text"), "map<string,string>")
-    as_var = F.expr("try_variant_get(element.var, '$', 'map<string,variant>')")
-    is_object = F.coalesce(F.schema_of_variant(F.col("element.var")).startswith("OBJECT"), as_text.isNotNull())
-
-    def json_text(_key: Column, text: Column, var: Column) -> Column:
-        var_text = var.cast("string")
-        decimal = F.schema_of_variant(var).startswith("DECIMAL")
-        keep_text = ~var_text.contains(".") & text.endswith(".0")
-        return F.when(var.isNull() | ~decimal | keep_text, text).otherwise(var_text)
-
-    fields = F.when(as_var.isNull(), as_text).otherwise(F.map_zip_with(as_text, as_var, json_text))
-    out = elems.where(is_object & as_text.isNotNull()).select(
-        "partition",
-        "offset",
-        F.col("pos").cast("int").alias("pos"),
-        "timestamp",
-        fields.alias("fields"),
-    )
-    return out.select(
-        "partition",
-        "offset",
-        "pos",
-        F.try_element_at("fields", F.lit("id")).alias("id"),
-        F.try_element_at("fields", F.lit("task_type_name")).alias("task_type_name"),
-        F.try_element_at("fields", F.lit("alarm_id")).alias("alarm_id"),
-        "fields",
-        "timestamp",
+    found = messages.select("partition", "offset", "timestamp", F.explode(result_objects_column("value")).alias("result"))
+    field = lambda name: F.try_element_at("result.fields", F.lit(name)).alias(name)
+    return found.select(
+        "partition", "offset", "result.pos", field("id"), field("task_type_name"), field("alarm_id"), "result.fields", "result.integers", "timestamp"
     )
 
 
@@ -127,7 +87,7 @@ def typed_results(results: DataFrame) -> DataFrame:
         "id",
         "task_type_name",
         "alarm_id",
-        F.when(tt.rlike("^-?[0-9]+$"), F.expr("try_cast(try_element_at(fields, 'test_time') AS bigint)")).alias("test_time"),
+        F.when(tt.rlike(r"^[0-9]+\z") | F.array_contains("integers", "test_time"), F.expr("try_cast(try_element_at(fields, 'test_time') AS bigint)")).alias("test_time"),
         _number("jitter").alias("jitter"),
         _number("time_cost").alias("time_cost"),
         _number("dns_cost").alias("dns_cost"),
