@@ -31,12 +31,3 @@ def test_batch_job_matches_reference_sql(spark, small, odd, jobs, sql, name):
         got = spark_rows(getattr(jobs, name)(spark, folder))
         want = duck_rows(folder, getattr(sql, name.upper()))
         assert diff(got, want) is None, (folder, diff(got, want))
-
-
-@pytest.mark.parametrize("name", ["five_minute_tumbling", "count_window_sliding", "timer_threshold"])
-def test_checkpointed_alarms_give_the_same_answer(spark, small, monkeypatch, name):
-    import vigil.session
-
-    monkeypatch.setattr(vigil.session, "CHECKPOINT_ABOVE_BYTES", 0)
-    got = spark_rows(getattr(alarm_jobs, name)(spark, small))
-    assert diff(got, duck_rows(small, getattr(alarm_sql, name.upper()))) is None

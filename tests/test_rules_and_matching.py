@@ -104,3 +104,14 @@ def test_rule_store_sync_twice_is_stable(spark, small):
     once = rule_jobs.rule_store_sync(spark, small)
     twice = rules.rule_store_sync(once, tables.alarm_templates(spark, small))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_many_live_periods_of_a_rule_store(spark):
+    from pyspark.sql import functions as F
+
+    from vigil.operators import matching
+
+    periods = spark.range(3000).selectExpr("id * 10 + 4000000000000 AS valid_from", "id * 10 + 4000000000005 AS valid_to")
+    times = spark.range(4_000_000_000_000, 4_000_000_030_010).withColumnRenamed("id", "at")
+    live = times.where(matching.live_at(periods, F.col("at")))
+    assert live.agg(F.count("at"), F.count_if(F.col("at") % 10 >= 5)).first()[:] == (15_000, 0)

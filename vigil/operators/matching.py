@@ -23,17 +23,18 @@ SCOPE_FIELDS = ("alarm_id", "task_type_name")
 
 # Upper bound on rule rows (or derived rows) shipped to every task.
 MAX_BROADCAST_ROWS = 500_000
-# Upper bound on merged live periods turned into a literal predicate.
-MAX_LIVE_PERIODS = 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, holding: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave it to a shuffle join.
 
+    Where the rows of ``df`` gather those of another frame, give that one as
+    ``holding``, and its rows count.
+
     Beyond the bound the planner picks a sort-merge join, and adaptive
     execution splits skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if holding is None else holding).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -89,13 +90,13 @@ def with_candidates(records: DataFrame, rules: DataFrame, first_only: bool = Fal
     out = records
     arrays = []
     for field in SCOPE_FIELDS:
+        own = rules.where(F.col("scope_field") == F.lit(field))
         side = (
-            rules.where(F.col("scope_field") == F.lit(field))
-            .groupBy(F.col("scope_value").alias(f"_sv_{field}"))
+            own.groupBy(F.col("scope_value").alias(f"_sv_{field}"))
             .agg(F.sort_array(F.collect_list(_entry(rules))).alias(f"_rules_{field}"))
         )
         dtype = side.schema[f"_rules_{field}"].dataType.simpleString()
-        out = out.join(sized_broadcast(side), out[field] == F.col(f"_sv_{field}"), "left").drop(f"_sv_{field}")
+        out = out.join(sized_broadcast(side, holding=own), out[field] == F.col(f"_sv_{field}"), "left").drop(f"_sv_{field}")
         arrays.append(F.coalesce(F.col(f"_rules_{field}"), F.expr(f"cast(array() as {dtype})")))
     return out.withColumn("_candidates", F.concat(*arrays)).drop(*[f"_rules_{f}" for f in SCOPE_FIELDS])
 
@@ -157,18 +158,14 @@ def tag_all(records: DataFrame, rules: DataFrame, at: Column | None = None) -> D
 def live_at(rules: DataFrame, at: Column | None = None) -> Column:
     """Whether the rule set is non-empty (at instant ``at`` when rules carry validity).
 
-    The merged live periods of a rule store are few; they are read back once
-    (bounded by ``MAX_LIVE_PERIODS``) and become a literal predicate.
+    The merged live periods, at most one per rule version, are read back once
+    and become one constant array.
     """
-    rows = live_periods(_with_validity(rules)).limit(MAX_LIVE_PERIODS + 1).collect()
-    if len(rows) > MAX_LIVE_PERIODS:
-        raise ValueError(f"rule store has more than {MAX_LIVE_PERIODS} separate live periods")
-    if at is None:
+    rows = live_periods(_with_validity(rules)).collect()
+    if at is None or not rows:
         return F.lit(bool(rows))
-    cond = F.lit(False)
-    for r in rows:
-        cond = cond | ((at >= F.lit(r["valid_from"])) & (at < F.lit(r["valid_to"])))
-    return cond
+    periods = F.arrays_zip(F.lit([r["valid_from"] for r in rows]).alias("since"), F.lit([r["valid_to"] for r in rows]).alias("until"))
+    return F.coalesce(F.exists(periods, lambda p: (at >= p["since"]) & (at < p["until"])), F.lit(False))
 
 
 def alarms_first_match(records: DataFrame, rules: DataFrame, at: Column | None = None) -> DataFrame:

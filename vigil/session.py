@@ -93,36 +93,3 @@ def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
         return run(spark, data_dir, *args, **options)
 
     return started
-
-
-def cut_lineage(df):
-    """Materialise ``df`` once in the shared checkpoint folder and read it from there.
-
-    Used before operators that read their input in more than one branch, so
-    the scan and rule matching upstream run once and a lost executor does not
-    recompute them.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-# Inputs above this size are checkpointed before branching operators; below it,
-# reading them again costs less than writing a checkpoint.
-CHECKPOINT_ABOVE_BYTES = 1 << 30
-
-
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total size of the files below ``path``."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
-
-
-def cut_lineage_if_large(df, source_path: str, threshold: int | None = None):
-    """:func:`cut_lineage` when the source it derives from is larger than ``threshold`` bytes
-    (default :data:`CHECKPOINT_ABOVE_BYTES`)."""
-    limit = CHECKPOINT_ABOVE_BYTES if threshold is None else threshold
-    if path_bytes(df.sparkSession, source_path) > limit:
-        return cut_lineage(df)
-    return df
