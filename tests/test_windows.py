@@ -118,9 +118,16 @@ def test_timer_episodes_match_a_sequential_fold(spark):
             rows.append((key, t))
     df = _alarms(spark, [alarm(i, k, t) for i, (k, t) in enumerate(rows)])
     expect = _brute_episodes(rows)
-    for bucket in (5000, 9000, 60_000):
-        got = {(r.alarm_id, r.episode_start): r.alarm_count for r in timers.episodes(df, bucket_ms=bucket).collect()}
-        assert got == expect
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    try:
+        # Groups that end inside a batch of rows, and groups over several batches.
+        for bucket, batch in ((5000, usual), (9000, "3"), (60_000, "7"), (60_000, usual)):
+            spark.conf.set(setting, batch)
+            got = {(r.alarm_id, r.episode_start): r.alarm_count for r in timers.episodes(df, bucket_ms=bucket).collect()}
+            assert got == expect
+    finally:
+        spark.conf.set(setting, usual)
 
 
 def test_keyed_recent_matches_plain_sequences(spark):

@@ -16,13 +16,15 @@ timeline is cut into event-time buckets at least one duration wide:
    that runs into the next bucket adds the alarms that bucket skipped.
 
 A (key, bucket) never spans more than one bucket width of event time, so a
-task's work is bounded by the width, not by a key's history. Many (key,
-bucket) groups share one pandas call and are processed together with sorted
-composite keys, so small groups cost no per-group call.
+Python call holds one batch of rows and at most one unfinished (key, bucket),
+never a key's history. Many small groups share one call and are processed
+together with sorted composite keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,8 +37,6 @@ from vigil.functions.text import timer_message
 DEFAULT_DURATION_MS = 5_000
 DEFAULT_THRESHOLD = 3
 DEFAULT_BUCKET_MS = 60_000
-# Number of pandas calls a pass is spread over.
-DEFAULT_SPREAD = 64
 
 _KEYS = [
     T.StructField("_k", T.StringType()),
@@ -62,6 +62,29 @@ _EPISODES = T.StructType(
 )
 
 
+def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sorted rows in frames that end where a (key, bucket) ends."""
+    waiting: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        last = batch.iloc[-1]
+        still_open = ((batch["_b"] == last["_b"]) & (batch["_k"] == last["_k"]) & (batch["_kn"] == last["_kn"])).to_numpy()
+        before = waiting[-1].iloc[-1] if waiting else last
+        if still_open.all() and (before["_b"], before["_k"], before["_kn"]) == (last["_b"], last["_k"], last["_kn"]):
+            waiting.append(batch)
+            continue
+        done = [*waiting, batch[~still_open]]
+        waiting = [batch[still_open]]
+        yield pd.concat(done, ignore_index=True)
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+def _each(fold: Callable[[pd.DataFrame], pd.DataFrame]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    return lambda batches: map(fold, _whole_groups(batches))
+
+
 def _sorted_groups(pdf: pd.DataFrame, width: int):
     """Sort rows by (key, bucket, t); return arrays plus per-row group bounds."""
     pdf = pdf.sort_values(["_kn", "_k", "_b", "t"], kind="mergesort").reset_index(drop=True)
@@ -116,43 +139,22 @@ def _candidates_fn(duration: int, width: int):
 
 
 def _entries_fn(width: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        if pdf.empty:
-            return pd.DataFrame(columns=[f.name for f in _ENTRIES.fields])
-        pdf = pdf.sort_values(["_kn", "_k", "_b", "p"], kind="mergesort").reset_index(drop=True)
-        k = pdf["_k"].to_numpy()
-        kn = pdf["_kn"].to_numpy()
-        b = pdf["_b"].to_numpy(dtype=np.int64)
-        p = pdf["p"].to_numpy(dtype=np.int64)
-        tp = pdf["t_p"].to_numpy(dtype=np.int64)
-        ex = pdf["exit"].to_numpy(dtype=np.int64)
-        n = len(pdf)
-        out_k, out_kn, out_b, out_e = [], [], [], []
-        i = 0
-        prev_key, prev_b, prev_exit = None, None, None
-        while i < n:
-            j = i
-            while j < n and b[j] == b[i] and k[j] == k[i] and kn[j] == kn[i]:
-                j += 1
-            key = (k[i], kn[i])
-            start = b[i] * width
-            if key == prev_key and prev_b == b[i] - 1 and prev_exit is not None and prev_exit > start:
-                hit = np.flatnonzero(tp[i:j] >= prev_exit)
-                if len(hit):
-                    entry = int(p[i + hit[0]])
-                    prev_exit = int(ex[i + hit[0]])
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        previous, running_until = None, 0
+        for pdf in _whole_groups(batches):
+            k, kn, b, p, tp, ex = (pdf[c].to_numpy() for c in ("_k", "_kn", "_b", "p", "t_p", "exit"))
+            first = np.flatnonzero(np.append(True, (k[1:] != k[:-1]) | (kn[1:] != kn[:-1]) | (b[1:] != b[:-1])))
+            entry = np.zeros(len(first), np.int64)
+            for g, (i, j) in enumerate(zip(first, np.append(first[1:], len(pdf)))):
+                if previous == (k[i], kn[i], b[i] - 1) and running_until > b[i] * width:
+                    at = i + int(np.searchsorted(tp[i:j], running_until))
                 else:
-                    entry = int(p[j - 1]) + 1
-            else:
-                entry = 0
-                prev_exit = int(ex[i])
-            out_k.append(k[i])
-            out_kn.append(bool(kn[i]))
-            out_b.append(int(b[i]))
-            out_e.append(entry)
-            prev_key, prev_b = key, b[i]
-            i = j
-        return pd.DataFrame({"_k": out_k, "_kn": out_kn, "_b": out_b, "entry": out_e})
+                    at = i
+                # Where the running episode takes in every candidate, the bucket opens none of its own.
+                entry[g] = p[at] if at < j else p[j - 1] + 1
+                running_until = ex[at] if at < j else running_until
+                previous = (k[i], kn[i], b[i])
+            yield pd.DataFrame({"_k": k[first], "_kn": kn[first], "_b": b[first], "entry": entry})
 
     return run
 
@@ -198,7 +200,6 @@ def episodes(
     key: str = "alarm_id",
     duration_ms: int = DEFAULT_DURATION_MS,
     bucket_ms: int = DEFAULT_BUCKET_MS,
-    spread: int = DEFAULT_SPREAD,
 ) -> DataFrame:
     """Every episode per key: ``episode_start``, ``episode_end`` and ``alarm_count``."""
     if bucket_ms < duration_ms:
@@ -210,15 +211,10 @@ def episodes(
         F.col("test_time").alias("t"),
     )
     groups = ["_k", "_kn", "_b"]
-    by_bucket = F.pmod(F.xxhash64("_k", "_kn", "_b"), F.lit(spread))
-    by_key = F.pmod(F.xxhash64("_k", "_kn"), F.lit(spread))
-    cands = timed.groupBy(by_bucket).applyInPandas(_candidates_fn(duration_ms, bucket_ms), _CANDIDATES)
-    entries = cands.groupBy(by_key).applyInPandas(_entries_fn(bucket_ms), _ENTRIES)
-    folded = (
-        timed.join(entries, groups)
-        .groupBy(by_bucket)
-        .applyInPandas(_episodes_fn(duration_ms, bucket_ms), _EPISODES)
-    )
+    in_order = lambda df, by, *order: df.repartition(*by).sortWithinPartitions("_k", "_kn", "_b", *order)
+    cands = in_order(timed, groups, "t").mapInPandas(_each(_candidates_fn(duration_ms, bucket_ms)), _CANDIDATES)
+    entries = in_order(cands, ["_k", "_kn"], "p").mapInPandas(_entries_fn(bucket_ms), _ENTRIES)
+    folded = in_order(timed.join(entries, groups), groups, "t").mapInPandas(_each(_episodes_fn(duration_ms, bucket_ms)), _EPISODES)
     # A bucket's entry is the number of its alarms absorbed by the episode running in from the bucket before.
     skipped_next = entries.select("_k", "_kn", (F.col("_b") - 1).alias("_b"), F.col("entry").alias("_next_skipped"))
     joined = folded.join(skipped_next, groups, "left")
