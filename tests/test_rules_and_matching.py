@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from helpers import RECORD_DDL, SEVEN, T0, record, templates, ts, twenty_four
 from vigil.operators import matching, rules
-from vigil.plans import rule_jobs
+from vigil.plans import rule_jobs, stream_jobs
 
 
 def test_active_templates_keep_only_flag_zero(spark):
@@ -115,3 +115,11 @@ def test_many_live_periods_of_a_rule_store(spark):
     times = spark.range(4_000_000_000_000, 4_000_000_030_010).withColumnRenamed("id", "at")
     live = times.where(matching.live_at(periods, F.col("at")))
     assert live.agg(F.count("at"), F.count_if(F.col("at") % 10 >= 5)).first()[:] == (15_000, 0)
+
+
+def test_each_sync_publishes_a_whole_snapshot(spark, small, tmp_path):
+    first = rule_jobs.rule_store_sync(spark, small, str(tmp_path))
+    again = rule_jobs.rule_store_sync(spark, small, str(tmp_path))
+    newest = stream_jobs.latest_snapshot(spark, str(tmp_path))
+    assert len(list(tmp_path.glob("version=*/_SUCCESS"))) == 2
+    assert sorted(first.collect(), key=str) == sorted(again.collect(), key=str) == sorted(newest.select(first.columns).collect(), key=str)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
 from vigil.operators import matching, rules, user_conditions
-from vigil.session import job
+from vigil.session import job, new_run_dir
 from vigil.sources import bus, rule_files, sinks, tables, templates
 
 RECORD_OUT = ("record_seq", "id", "alarm_id", "task_type_name", "test_time", "alarm_info_detail")
@@ -51,10 +53,12 @@ def rule_store_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def rule_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store after applying the current templates."""
+def rule_store_sync(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The store after applying the current templates, written as a new snapshot below ``store_dir``."""
     stored = rules.active_rule_set(tables.rule_log(spark, data_dir))
-    return rules.rule_store_sync(stored, tables.alarm_templates(spark, data_dir))
+    synced = rules.rule_store_sync(stored, tables.alarm_templates(spark, data_dir))
+    path = sinks.publish_snapshot(synced, store_dir or new_run_dir(spark, "rule_store"), version=int(time.time() * 1000))
+    return spark.read.schema(synced.schema).parquet(path)
 
 
 @job

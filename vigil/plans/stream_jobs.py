@@ -539,13 +539,6 @@ def timer_job(spark: SparkSession, data_dir: str, duration_ms: int = 5_000, thre
 # ---------------------------------------------------------------- template sync on a schedule
 
 
-def publish_snapshot(rules_df: DataFrame, store_dir: str, version: int) -> str:
-    """Write a complete rule store snapshot; readers take the newest one that finished (``_SUCCESS``)."""
-    path = f"{store_dir.rstrip('/')}/version={version}"
-    rules_df.write.mode("overwrite").parquet(path)
-    return path
-
-
 def latest_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
     """The newest complete rule store snapshot."""
     store = BatchStore(spark, store_dir)
@@ -573,7 +566,7 @@ def schedule_template_sync(spark: SparkSession, templates_path: str, rule_log_pa
     def sync(_batch: DataFrame, batch_id: int) -> None:
         stored = rules.active_rule_set(_read_rule_log(spark, rule_log_path))
         synced = rules.rule_store_sync(stored, spark.read.parquet(templates_path))
-        publish_snapshot(synced, store_dir, batch_id)
+        sinks.publish_snapshot(synced, store_dir, batch_id)
 
     return start_foreach_batch(clock, sync, f"{run_dir}/checkpoint", available_now=False, processing_time=every)
 
