@@ -351,6 +351,21 @@ def test_quality_follows_text_and_site(spark, odd_documents):
     assert none.where("accepted").select("row.*").columns == odd_documents.columns and none.count() == odd_documents.count()
 
 
+def test_unseen_toxic_words_are_known_by_their_beginning(spark):
+    # All words, and the toxic ones among them, are made up for the test.
+    rng = random.Random(9)
+    ending = lambda: "".join(rng.choices("aeioulmnrst", k=5))
+    rows = []
+    for i in range(600):
+        words = sentence(rng, 40).split() + [("grobsch" if i % 6 == 0 else rng.choice(["wald", "feld", "haus"])) + ending() for _ in range(3)]
+        rows.append((i, " ".join(rng.sample(words, len(words))), "de", "site.example", 300))
+    docs = spark.createDataFrame(rows, DOCUMENT)
+    labels = spark.createDataFrame([(i, 1, int(i % 6 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    scored = quality_classifier.score_documents(docs, quality_classifier.usable(labels), docs["source"], docs["lang"], ["doc_id"])
+    got = {r.row.doc_id: r.accepted for r in scored.collect()}
+    assert [i for i in range(400, 600) if got[i] != (i % 6 != 0)] == []
+
+
 def test_item_digest_is_that_of_sorted_ids(spark, small):
     row = jobs.benchmark_overlap(spark, small).where("n_items = 0").first()
     assert row.items_sha256 == hashlib.sha256(b"").hexdigest()

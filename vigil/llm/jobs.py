@@ -132,4 +132,4 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source", "lang")
     labels = quality_classifier.usable(read_table(spark, data_dir, "labels"))
     scored = quality_classifier.score_documents(docs, labels, *site_of(docs), keep=["doc_id"])
-    return scored.select("row.doc_id", "evidence", "site_prior", "quality", "accepted")
+    return scored.select("row.doc_id", "evidence", "site_prior", "quality", "toxicity", "accepted")
