@@ -197,6 +197,14 @@ def test_languages_are_told_apart_and_letters_are_needed(spark):
     assert all(0 <= r.p.score <= 1 and (r.lang == "und") == (r.p.lang_pred == "und") for r in got)
 
 
+def test_a_language_of_few_texts_copied_often_is_learnt(spark):
+    rng = random.Random(5)
+    texts = [f"{sentence(rng, 12)} {i}" for i in range(3)]
+    rows = [(text, "aa") for text in texts for _ in range(400)] + [("żółć gęślą jaźń", "bb")]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), documents_per_language=3)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_language_gradients_agree_with_finite_differences():
     model = language_id.ByteTagger(["a", "b"], hidden=3)
     rows, lengths, _ = language_id._pieces(["abc", "b", "cab"])

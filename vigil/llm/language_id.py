@@ -197,12 +197,14 @@ class ByteTagger:
 def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE, words: int = TRAINING_WORDS) -> ByteTagger | None:
     """A network for the languages in ``lang``, trained on ``text``. None if no row has both.
 
-    The sample is bounded: about ``documents_per_language`` documents for each
+    The sample is bounded: about ``documents_per_language`` different texts for each
     language, chosen by a hash of the text, and of these at most ``words``
     distinct words, the frequent ones more likely.
     """
     known = in_small_batches(docs).where("text is not null and lang is not null").select("text", "lang")
-    counts = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
+    # All copies of a text are drawn or none, so texts are counted and drawn, not rows.
+    known = known.withColumn("text_hash", F.xxhash64("text"))
+    counts = {r.lang: r["count"] for r in known.select("text_hash", "lang").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     chance = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, documents_per_language / n))])
@@ -210,6 +212,7 @@ def train(docs: DataFrame, documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     counted = (
         known.where(uniform("text") < F.element_at(chance, F.col("lang")))
+        .dropDuplicates(["text_hash", "lang"])
         .select("lang", word)
         .where("word != ''")
         .groupBy("lang", "word")
