@@ -274,6 +274,27 @@ def test_lines_shared_across_a_host_go(spark):
     assert clean == {i: t.split("\n")[1] if i < 30 else t for i, t, _ in rows}
 
 
+def test_passages_spread_over_hosts_stay_in_one_text(spark):
+    rng = random.Random(7)
+    passage = sentence(rng, 80)
+    rows = [(i, f"{passage}\n{sentence(rng, 20)}", f"h{i}") for i in range(4)] + [(9, sentence(rng, 80), "h1")]
+    rows.append((10, rows[0][1], "h5"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = {r.doc_id: (r.left_words, r.kept) for r in quality_rules.judge_documents(docs, docs["source"], passage_words=50).collect()}
+    assert judged == {0: (100, True), 1: (20, False), 2: (20, False), 3: (20, False), 9: (80, True), 10: (100, True)}
+    clean = {r.row.doc_id: r.clean_text for r in quality_rules.without_common_lines(docs, docs["source"], passage_words=50).collect()}
+    assert clean == {i: text.split("\n")[1] if i in (1, 2, 3) else text for i, text, _ in rows}
+
+
+def test_the_limit_of_common_lines_grows_with_the_host(spark):
+    rng = random.Random(7)
+    rows = [(i, ("see also\n" if i % 25 == 0 else "") + sentence(rng, 60), "large" if i < 750 else "small") for i in range(1000)]
+    rows += [(1000 + i, f"see also\n{sentence(rng, 60)}", "small") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    lost = {r.doc_id for r in quality_rules.judge_documents(docs, docs["source"]).where("left_words < n_words").collect()}
+    assert lost == {i for i, text, host in rows if host == "small" and text.startswith("see")}
+
+
 def page(body):
     return f"<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style></head><body>{body}</body></html>"
 

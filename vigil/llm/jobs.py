@@ -97,7 +97,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document, and whether it has enough text of its own."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return quality_rules.judge_documents(docs, docs["source"])
+    return quality_rules.judge_documents(docs, docs["source"], passage_words=quality_rules.PASSAGE_WORDS)
 
 
 @job

@@ -5,6 +5,9 @@ that have it are counted. Lines above the limit are boilerplate and go; a docume
 that is left with too little goes as well. Exact copies of a document count
 once, so a text is not boilerplate for having been copied whole.
 
+Long lines can also be counted over all hosts: a passage that several texts have
+stays only in the text with the smallest id, wherever the others stand.
+
 Everything is built from DataFrame functions. Texts are read once; what follows
 works on hashes and counts.
 """
@@ -18,7 +21,11 @@ from vigil.llm.common import stored
 
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+# A line is common in more texts of its host than both of these allow.
 MAX_TEXTS = 20
+MAX_SHARE = 0.04
+# Lines of so many words are passages.
+PASSAGE_WORDS = 50
 MIN_LEFT = 0.5
 
 
@@ -79,36 +86,60 @@ def measured(docs: DataFrame, host: Column) -> DataFrame:
     )
 
 
-def judge_documents(docs: DataFrame, host: Column, max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT) -> DataFrame:
+def common_lines(lines: DataFrame, max_texts: int, max_share: float) -> DataFrame:
+    """``host`` and ``line`` of the lines that too many different texts of the host have."""
+    texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count().where(F.col("count") > max_texts)
+    hosts = lines.select("host", "text_hash").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("host_texts"))
+    return stored(texts.join(hosts, "host").where(F.col("count") > max_share * F.col("host_texts")).select("host", "line"), "common_lines")
+
+
+def repeated_passages(lines: DataFrame, passage_words: int) -> DataFrame:
+    """``line`` and ``first_text`` of long lines in several texts: the hash of the text with the smallest id among them."""
+    texts = lines.where(F.col("line_words") >= passage_words).groupBy("line")
+    first = texts.agg(F.min(F.struct("doc_id", "text_hash")).alias("first"), F.min("text_hash").alias("low"), F.max("text_hash").alias("high"))
+    return stored(first.where("low != high").select("line", F.col("first.text_hash").alias("first_text")), "repeated_passages")
+
+
+def lines_to_remove(lines: DataFrame, max_texts: int, max_share: float, passage_words: int | None) -> DataFrame:
+    """The rows of ``lines`` that are common on their host, or passages that an earlier text has."""
+    common = common_lines(lines, max_texts, max_share)
+    gone = lines.join(common, ["host", "line"], "left_semi")
+    if passage_words is None:
+        return gone
+    others = lines.where(F.col("line_words") >= passage_words).join(common, ["host", "line"], "left_anti")
+    repeated = others.join(repeated_passages(lines, passage_words), "line").where("text_hash != first_text").drop("first_text")
+    return gone.unionByName(repeated)
+
+
+def judge_documents(
+    docs: DataFrame, host: Column, max_texts: int = MAX_TEXTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE, passage_words: int | None = None
+) -> DataFrame:
     """``doc_id``, the measures of :func:`measured`, ``left_words``, ``base_failed`` and ``kept`` for every row.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows.
-    A line goes when more than ``max_texts`` different texts of the host have it,
-    and a document when under ``min_left`` of its words are left. Null texts have no
-    words; null hosts are one host.
+    A line goes when more than ``max_texts`` different texts of the host and more
+    than ``max_share`` of them have it, and a document when under ``min_left`` of its
+    words are left. With ``passage_words``, lines of at least so many words also go
+    from all texts of any host but the first that has them. Null texts have no words;
+    null hosts are one host.
     """
     rows = stored(measured(docs, host), "document_measures")
-    lines = rows.select("row", "host", "text_hash", F.explode("lines").alias("l")).select("row", "host", "text_hash", "l.line", "l.line_words")
-    lines = lines.withColumn("host", F.xxhash64("host"))
-    texts = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
-    common = stored(texts.where(F.col("count") > max_texts).select("host", "line"), "common_lines")
-    removed = lines.join(common, ["host", "line"], "left_semi").groupBy("row").agg(F.sum("line_words").alias("removed"))
+    lines = rows.select("row", "doc_id", F.xxhash64("host").alias("host"), "text_hash", F.explode("lines").alias("l")).select("row", "doc_id", "host", "text_hash", "l.*")
+    removed = lines_to_remove(lines, max_texts, max_share, passage_words).groupBy("row").agg(F.sum("line_words").alias("removed"))
     judged = rows.drop("lines", "text_hash", "host").join(removed, "row", "left").withColumn("left_words", F.col("n_words") - F.coalesce("removed", F.lit(0)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = ~F.col("base_failed") & (F.col("left_words") >= min_left * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", kept).drop("row", "removed")
 
 
-def without_common_lines(docs: DataFrame, host: Column, max_texts: int = MAX_TEXTS) -> DataFrame:
-    """``docs`` as a struct ``row``, with ``clean_text``: the text without the lines its host repeats."""
+def without_common_lines(docs: DataFrame, host: Column, max_texts: int = MAX_TEXTS, max_share: float = MAX_SHARE, passage_words: int | None = None) -> DataFrame:
+    """``docs`` as a struct ``row``, with ``clean_text``: the text without the lines that :func:`judge_documents` takes out."""
     keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(host).alias("host"), F.xxhash64("text").alias("text_hash"), F.col("text"))
     rows = stored(keyed.select("*", F.monotonically_increasing_id().alias("id")), "documents_by_line")
-    lines = rows.select("id", "host", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "text"))
-    lines = lines.withColumn("line", F.xxhash64(normalised_line(F.col("text"))))
+    lines = rows.select("id", F.col("row.doc_id").alias("doc_id"), "host", "text_hash", F.posexplode(F.split("text", "\n")).alias("place", "text"))
+    lines = lines.withColumn("line", F.xxhash64(normalised_line(F.col("text")))).withColumn("line_words", F.size(words_of(F.col("text"))))
     blank = F.translate("text", SPACES, "") == ""
-    texts = lines.where(~blank).select("host", "line", "text_hash").distinct().groupBy("host", "line").count()
-    common = stored(texts.where(F.col("count") > max_texts).select("host", "line"), "common_lines")
-    drop = lines.where(~blank).join(common, ["host", "line"], "left_semi").groupBy("id").agg(F.collect_set("place").alias("drop"))
+    drop = lines_to_remove(lines.where(~blank), max_texts, max_share, passage_words).groupBy("id").agg(F.collect_set("place").alias("drop"))
     kept = F.filter(F.split("text", "\n"), lambda l, i: ~F.array_contains("drop", i))
     clean = F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return rows.join(drop, "id", "left").select("row", clean.alias("clean_text"))
