@@ -314,6 +314,19 @@ def test_text_of_a_page_without_what_surrounds_it(body, text):
     assert html_text.main_text(page(body), max(scores, key=scores.get, default=None)) == text
 
 
+@pytest.mark.parametrize(
+    "body, text",
+    [
+        ("<article><h1>Title</h1><div class=body><p>One long text.</p><p>Two.</p></div></article>", "Title One long text. Two."),
+        ("<div id=page><section class=a><p>First part.</p></section><section class=b><p>Second.</p></section></div><p>end</p>", "First part. Second."),
+    ],
+)
+def test_nested_parts_of_an_article_stay_together(body, text):
+    scores = html_text.container_scores(page(body))
+    for path in (max(scores, key=scores.get), next(p for p in scores if p.endswith((".body", ".a")))):
+        assert html_text.main_text(page(body), path) == text
+
+
 def test_hosts_agree_on_a_path(spark):
     article = lambda i: page(f"<div class='post-{i}'><p>{'story ' * 40}{i}</p></div><div class='box'><p>short</p></div>")
     odd = page(f"<div class='post-9'><p>brief</p></div><div class='box'><p>{'offer ' * 60}</p></div>")

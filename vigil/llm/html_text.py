@@ -2,7 +2,8 @@
 
 On each page every container is scored by the text of its paragraphs. Pages of
 a host share their templates, so the pages vote on generalised paths of tags and
-classes, and each page's text is then taken from the path its host agreed on.
+classes, and each page's text is then taken from the path its host agreed on, or
+from what holds the rest of the article around it.
 """
 
 from __future__ import annotations
@@ -137,19 +138,47 @@ class PageTree(HTMLParser):
                 best[element.path] = max(best.get(element.path, 0), element.score)
         return best
 
+    def _prose(self) -> dict[int, int]:
+        """By element, how much unlinked text the blocks in it have."""
+        amount: dict[int, int] = {}
+        for element in self.elements[::-1]:
+            block = element
+            while block.tag in INLINE and block.parent:
+                block = block.parent
+            if block.tag in TEXT_BLOCKS and not element.linked:
+                amount[id(element)] = amount.get(id(element), 0) + sum(len(t) for t in element.text if type(t) is str and not t.isspace())
+            if element.parent:
+                amount[id(element.parent)] = amount.get(id(element.parent), 0) + amount.get(id(element), 0)
+        return amount
+
     def text_at(self, path: str) -> str:
-        """The text of every element at ``path``, blocks apart by one space."""
+        """The text of the articles that the elements at ``path`` belong to, blocks apart by one space."""
+        chosen = [e for e in self.elements if e.path == path and not e.left_out]
+        prose = self._prose() if chosen else {}
+        whole = {id(_article_around(e, prose)) for e in chosen}
         found: list[str] = []
+        inside: set[int] = set()
         for element in self.elements:
-            if element.path == path and not element.left_out:
-                above = element.parent
-                while above and above.path != path:
-                    above = above.parent
-                if not above:  # else it was part of that one
-                    _gather(element, found)
+            if element.parent and id(element.parent) in inside:
+                inside.add(id(element))  # part of one that was taken
+            elif id(element) in whole:
+                inside.add(id(element))
+                _gather(element, found)
         return " ".join("".join(found).split())
 
 
+def _article_around(element: Element, prose: dict[int, int]) -> Element:
+    """The highest article or main element around ``element``, or else the highest container below the body that adds prose."""
+    best, marked, at = element, None, element
+    while at.parent and at.tag not in ("body", "html"):
+        if at.tag in ("article", "main"):
+            marked = at
+        if prose.get(id(at), 0) > prose.get(id(best), 0):
+            best = at
+        at = at.parent
+    return marked or best
+
+
 def _gather(top: Element, found: list[str]) -> None:
     """Append the text below ``top`` in page order, with a space wherever a block begins or ends."""
     waiting: list = [top]
