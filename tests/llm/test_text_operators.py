@@ -327,6 +327,12 @@ def test_nested_parts_of_an_article_stay_together(body, text):
         assert html_text.main_text(page(body), path) == text
 
 
+def test_names_made_from_headings_leave_nothing_out():
+    kept = "<h2 id=related-work>Related work</h2><p>Old.</p><section id=social-effects><p>New.</p></section><h2 id=comments>Comments</h2><div class=search-theory><p>More.</p></div>"
+    gone = "<div class='related-posts'><p>a</p></div><div id=share-buttons><p>b</p></div><div class='cookie-notice'><p>c</p></div>"
+    assert html_text.main_text(page(f"<article>{kept}{gone}</article>"), None) == "Related work Old. New. Comments More."
+
+
 def test_hosts_agree_on_a_path(spark):
     article = lambda i: page(f"<div class='post-{i}'><p>{'story ' * 40}{i}</p></div><div class='box'><p>short</p></div>")
     odd = page(f"<div class='post-9'><p>brief</p></div><div class='box'><p>{'offer ' * 60}</p></div>")

@@ -25,20 +25,32 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 # Elements whose content is never part of an article.
 LEFT_OUT = set("head title nav aside form script style noscript template button select textarea iframe object svg math canvas audio video dialog menu footer".split())
-# Words in a class, id or role that mark such content.
+# Names in a class, id or role that mark such content, alone or with words for parts of a page.
 LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsored promo promotion banner cookie cookies consent notice notices popup modal newsletter subscribe signup "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs share sharing social comment comments respond disqus related recommended footer masthead pagination "
     "search login complementary contentinfo".split()
 )
+PAGE_PARTS = set(
+    "area articles bar block body bottom box btn button buttons card cards container content desktop footer form global header icons inner item items left letter line link links "
+    "list main mobile outer page panel post posts primary right row secondary section site slot stories sub thread top unit widget widgets wrap wrapper x".split()
+)
 TEXT_BLOCKS = set("p h1 h2 h3 h4 h5 h6 li pre blockquote td th dt dd figcaption".split())
 PARTS_OF_LISTS = set("ul ol dl li table thead tbody tfoot tr td th".split())
+# Parts of an article whose ids are made from its headings.
+NAMED_BY_TEXT = set("h1 h2 h3 h4 h5 h6 p section".split())
 _NAME = re.compile(r"[a-z]+")
 _LONGEST_PATH = 240
 # What closes an open element of the same group.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def _marks_left_out(name: str) -> bool:
+    """Whether a name such as ``share`` or ``related-posts`` marks what is left out; ``related-work`` does not."""
+    words = set(_NAME.findall(name))
+    return bool(words & LEFT_OUT_NAMES) and words <= LEFT_OUT_NAMES | PAGE_PARTS
+
+
 @dataclass
 class Element:
     tag: str
@@ -79,14 +91,15 @@ class PageTree(HTMLParser):
             if tag not in INLINE:
                 self.open.text.append(" ")
             return
-        names = [n for key, value in attrs if key in ("class", "id", "role") and value for n in value.lower().split()]
         above = self.open
         inside_article = "/article" in above.path or "/main" in above.path
+        telling = ("class", "role") if inside_article and tag in NAMED_BY_TEXT else ("class", "id", "role")
+        names = [n for key, value in attrs if key in telling and value for n in value.lower().split()]
         left_out = (
             above.left_out
             or tag in LEFT_OUT
             or (tag == "header" and not inside_article)
-            or (tag not in ("html", "body", "article", "main") and any(w in LEFT_OUT_NAMES for n in names for w in _NAME.findall(n)))
+            or (tag not in ("html", "body", "article", "main") and any(map(_marks_left_out, names)))
             or any(key == "hidden" for key, _ in attrs)
         )
         name = tag
