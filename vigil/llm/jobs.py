@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm import decontamination, html_text, language_id, packing, quality_classifier, quality_rules, sharding, simhash, token_counts, url_filter
+from vigil.llm import decontamination, hidden_markov, html_text, language_id, packing, quality_classifier, quality_rules, sharding, simhash, token_counts, url_filter, vector_compression
 from vigil.llm.url_filter import Rule
 from vigil.session import job
 from vigil.sources.tables import read_table
@@ -133,3 +133,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = quality_classifier.usable(read_table(spark, data_dir, "labels"))
     scored = quality_classifier.score_documents(docs, labels, *site_of(docs), keep=["doc_id"])
     return scored.select("row.doc_id", "evidence", "site_prior", "quality", "toxicity", "accepted")
+
+
+@job
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, by a model learnt from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(10)) == 0
+    docs = docs.withColumn("held_out", held_out)
+    scored = hidden_markov.score_documents(docs, ~docs["held_out"], keep=["doc_id", "held_out"])
+    return scored.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+@job
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes for all vectors, and how far these are from the vectors, by row and by label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_compression.fit_codebooks(vectors)
+    digest = F.lit(vector_compression.digest(books)).alias("codebooks_sha256")
+    return vector_compression.compress(vectors, books).select("vec_id", "code", "error", "label_error", digest)
