@@ -423,3 +423,22 @@ def test_shard_sizes_and_checksums(spark, small):
     texts = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
     got = jobs.shard_plan(spark, small).collect()
     assert {r.doc_id: (r.size, r.text_crc32) for r in got} == {i: (len(t) + 1, zlib.crc32(t)) for i, t in texts.items()}
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    assert language_id.letter_runs("½ " * 51) == [] and language_id.letter_runs("½ a") == ["½", "a"]
+    docs = spark.createDataFrame([(i, f"{'the river' if i % 2 else 'la rivière'} {i}", "en" if i % 2 else "fr") for i in range(60)], "doc_id int, text string, lang string")
+    wrong = docs.withColumn("lang", F.lit(None).cast("string")).union(spark.createDataFrame([(99, "½ " * 60, "en")], docs.schema))
+    kept = language_id.keep_identified(wrong, language_id.train(docs)).collect()
+    # The language found replaces what the column said.
+    assert {r.doc_id: r.lang for r in kept} == {i: "en" if i % 2 else "fr" for i in range(60)}
+
+
+def test_a_document_is_left_out_of_its_own_prior(spark):
+    sites = [("a", "a/x", 2.0), ("a", "a/x", -1.0), ("a", "a/y", 0.5), ("b", "b/z", 3.0), (None, None, -2.0)]
+    docs = spark.createDataFrame(sites, "host string, path string, evidence double")
+    priors = {(r.path, r.evidence): r.prior for r in quality_classifier.with_site_priors(docs, 0.5).collect()}
+    assert len(priors) == len(sites)
+    # Alone on its host, a document has nothing but the global share to lean on.
+    assert priors["b/z", 3.0] == pytest.approx(0.5) and priors[None, -2.0] == pytest.approx(0.5)
+    assert priors["a/x", 2.0] < 0.5 < priors["a/x", -1.0]

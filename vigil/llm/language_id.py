@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import in_small_batches, whole_row
+from vigil.llm.common import held_by_worker, in_small_batches, whole_row
 
 UNDETERMINED = "und"
 # Bounds of the training sample.
@@ -39,7 +39,7 @@ def letter_runs(text: str | None) -> list[str]:
     """The words of a text in lower case, as runs of letters."""
     found = _LETTERS.findall(text.lower()) if text else []
     # The pattern also lets numerals such as fractions through.
-    return found if len(found) > 50 or any(c.isalpha() for w in found for c in w) else []
+    return found if any(c.isalpha() for w in found for c in w) else []
 
 
 def _pieces(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -250,17 +250,6 @@ class _Memory:
         return out
 
 
-_MEMORY: dict[str, _Memory] = {}
-
-
-def _memory(model: ByteTagger) -> _Memory:
-    """This worker's memory for ``model``; that of an earlier model is dropped."""
-    if model.name not in _MEMORY:
-        _MEMORY.clear()
-        _MEMORY[model.name] = _Memory(model)
-    return _MEMORY[model.name]
-
-
 def language_column(text, model: ByteTagger | None):
     """A column of ``lang_pred`` and ``score``, the probability of that language.
 
@@ -272,7 +261,7 @@ def language_column(text, model: ByteTagger | None):
 
     @F.arrow_udf(_PREDICTION_TYPE)
     def of(texts: pa.Array) -> pa.Array:
-        memory, names, scores = _memory(model), [], []
+        memory, names, scores = held_by_worker(("languages", model.name), lambda: _Memory(model)), [], []
         for at in range(0, len(texts), _DOCUMENTS_AT_ONCE):
             documents = [letter_runs(t.as_py()) for t in texts.slice(at, _DOCUMENTS_AT_ONCE)]
             sums = memory.documents(documents)
@@ -281,14 +270,17 @@ def language_column(text, model: ByteTagger | None):
             scores.append(share.max(axis=1).clip(0, 1))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate([*scores, []]))], ["lang_pred", "score"])
 
-    return of(text)
+    # Else Spark may run the network anew for each place that uses its result.
+    return of.asNondeterministic()(text)
 
 
 def keep_identified(docs: DataFrame, model: ByteTagger | None) -> DataFrame:
     """The rows of ``docs`` that have a language; null texts and texts without letters go.
 
-    Without a model nothing can be told apart, and every row stays.
+    The language found takes the place of what ``lang`` said, where there is such a
+    column. Without a model nothing can be told apart, and every row stays as it is.
     """
     if model is None:
         return docs
-    return whole_row(docs, found=language_column("text", model)).where(F.col("found.lang_pred") != UNDETERMINED).select("row.*")
+    found = whole_row(docs, found=language_column("text", model)).where(F.col("found.lang_pred") != UNDETERMINED)
+    return found.select([F.col("found.lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])

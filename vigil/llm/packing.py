@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm.common import in_small_batches, stored
+from vigil.llm.common import held_by_worker, in_small_batches, stored
 from vigil.llm.token_counts import SETTLED, PairMerger
 
 SEQUENCE_TOKENS = 4096
@@ -118,9 +118,6 @@ def curve_keys(documents: list[np.ndarray]) -> np.ndarray:
     return hilbert_keys(cells.astype(np.int64).clip(0, (1 << _CURVE_BITS) - 1))
 
 
-_WORD_IDS: dict[int, WordIds] = {}
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """The token ids of every document, cut every ``length`` tokens.
 
@@ -134,10 +131,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, length:
 
     @F.arrow_udf(_PIECES_TYPE)
     def cut(texts: pa.Array) -> pa.Array:
-        if id(shared.value) not in _WORD_IDS:
-            _WORD_IDS.clear()
-            _WORD_IDS[id(shared.value)] = WordIds(shared.value)
-        word_ids, keys, sizes, pieces = _WORD_IDS[id(shared.value)], [], [], []
+        word_ids, keys, sizes, pieces = held_by_worker(("word ids", shared.value), lambda: WordIds(shared.value)), [], [], []
         for at in range(0, len(texts), _DOCUMENTS_AT_ONCE):
             raw = [t.as_py() or b"" for t in texts.slice(at, _DOCUMENTS_AT_ONCE).cast(pa.large_binary())]
             ids = [i + end for i in word_ids.texts(raw)]

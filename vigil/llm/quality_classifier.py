@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import in_small_batches, stored
+from vigil.llm.common import drop_held, in_small_batches, stored
 
 # Bounds of the training sample and of the classifier.
 TRAINING_DOCUMENTS = 12_000
@@ -34,6 +34,7 @@ BEGINNINGS = range(2, 7)
 SHARES = (20, 40, 80)
 _TERM = re.compile(r"[^\W_]+|[^\w\s]+")
 _WORD = re.compile(r"[^\W_]+")
+# Longer words count by their first characters.
 _LONGEST_TERM = 40
 
 
@@ -46,7 +47,7 @@ def terms(text: str | None) -> set[str]:
         marks.add(f"<distinct {10 * len(distinct) // len(found)}>")
         marks.add(f"<capitals {5 * sum(map(str.isupper, found)) // len(found)}>")
         marks.add(f"<signs {5 * sum(not w[0].isalnum() for w in found) // len(found)}>")
-    return {w.lower() for w in distinct if len(w) <= _LONGEST_TERM} | marks
+    return {w[:_LONGEST_TERM].lower() for w in distinct} | marks
 
 
 def word_beginnings(text: str | None, heads: set[str] | None = None) -> set[str]:
@@ -58,8 +59,8 @@ def word_beginnings(text: str | None, heads: set[str] | None = None) -> set[str]
     size, shortest = counts.total(), BEGINNINGS[0]
     found, begun = set(), Counter()
     for word, n in counts.items():
-        if len(word) <= _LONGEST_TERM and (heads is None or word[:shortest] in heads):
-            found.add(word)
+        if heads is None or word[:shortest] in heads:
+            found.add(word[:_LONGEST_TERM])
             for length in BEGINNINGS[: max(0, len(word) - shortest + 1)]:
                 begun[word[:length]] += n
     for start, n in begun.items():
@@ -148,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENT
     """A classifier for ``labels`` (``doc_id``, boolean ``good``). None if no labelled document exists.
 
     It is fitted on at most ``documents`` labelled documents, chosen by a hash of
-    the id, and on the up to ``size`` terms that go with the label most and more
+    the id (if documents or labels repeat, on at most twice as many rows), and on the up to ``size`` terms that go with the label most and more
     than chance explains: others would only fit the sample.
     """
     chosen = labels.where("doc_id is not null and good is not null").orderBy(F.xxhash64("doc_id"), "good").limit(documents)
@@ -174,6 +175,7 @@ def evidence_column(text, model: TermClassifier | None) -> Column:
 
     @F.arrow_udf("double")
     def of(texts: pa.Array) -> pa.Array:
+        drop_held()
         return pa.array([model.evidence(t.as_py()) for t in texts], pa.float64())
 
     return of(text)
@@ -202,20 +204,26 @@ def _strength(groups: DataFrame, above: str) -> float:
     return float(min(1e4, max(1.0, within / spread - 1)))
 
 
-def site_priors(documents: DataFrame, global_share: float) -> DataFrame:
-    """``host``, ``path`` and ``prior``, the shrunk share of good documents of the path.
+def with_site_priors(documents: DataFrame, global_share: float) -> DataFrame:
+    """``documents`` with ``prior``, the shrunk share of good documents among the others of its path.
 
-    ``documents`` has ``host``, ``path`` and ``evidence``. Null hosts and paths
-    are sites like any other.
+    ``documents`` has ``host``, ``path`` and ``evidence``. A document is left out
+    of the shares of its own path and host, so that its evidence counts once.
+    Null hosts and paths are sites like any other.
     """
     share = _sigmoid(F.col("evidence") + _logit(F.lit(global_share)))
     paths = stored(documents.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.sum(share).alias("s")), "path_shares")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("s").alias("s")).withColumn("above", F.lit(global_share))
-    strength = _strength(hosts, "above")
-    hosts = hosts.select(F.col("host").alias("of_host"), ((F.col("s") + strength * global_share) / (F.col("n") + strength)).alias("above"))
-    paths = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host"), "host_shares")
+    host_strength = _strength(hosts, "above")
+    above = (F.col("host_s") + host_strength * global_share) / (F.col("host_n") + host_strength)
+    hosts = hosts.select(F.col("host").alias("of_host"), F.col("n").alias("host_n"), F.col("s").alias("host_s")).withColumn("above", above)
+    paths = stored(paths.join(hosts, F.col("host").eqNullSafe(F.col("of_host"))).drop("of_host"), "site_shares")
     strength = _strength(paths, "above")
-    return stored(paths.select("host", "path", ((F.col("s") + strength * F.col("above")) / (F.col("n") + strength)).alias("prior")), "site_priors")
+    sites = paths.select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), F.struct("n", "s", "host_n", "host_s").alias("site"))
+    same = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
+    others = lambda n, s, strength, prior: (F.greatest(F.col(s) - share, F.lit(0.0)) + strength * prior) / (F.col(n) - 1 + strength)
+    prior = others("site.n", "site.s", strength, others("site.host_n", "site.host_s", host_strength, F.lit(global_share)))
+    return documents.join(sites, same).withColumn("prior", prior).drop("of_host", "of_path", "site")
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Column, keep: list[str], threshold: float = 0.5) -> DataFrame:
@@ -240,10 +248,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colu
     documents = stored(
         docs.select(row, host.alias("host"), path.alias("path"), evidence_column("text", model).alias("evidence"), toxicity.alias("toxicity")), "quality_evidence"
     )
-    priors = site_priors(documents, (good + 1) / (judged + 2)).select(F.col("host").alias("of_host"), F.col("path").alias("of_path"), "prior")
-    same = F.col("host").eqNullSafe(F.col("of_host")) & F.col("path").eqNullSafe(F.col("of_path"))
     quality = _sigmoid(F.col("evidence") + _logit(F.col("prior")))
-    scored = documents.join(priors, same).select("row", "evidence", F.col("prior").alias("site_prior"), quality.alias("quality"), "toxicity")
+    scored = with_site_priors(documents, (good + 1) / (judged + 2)).select("row", "evidence", F.col("prior").alias("site_prior"), quality.alias("quality"), "toxicity")
     good_enough = F.col("quality") >= threshold if model else F.lit(True)
     return scored.withColumn("accepted", good_enough & (F.col("toxicity") < threshold))
 

@@ -39,7 +39,8 @@ def with_repeated_words(docs: DataFrame, width: int = 3) -> DataFrame:
 
     Windows are compared by hash. A hash and its window's place share one number,
     so sorting numbers brings equal windows together; the place takes as many bits
-    as the number of words needs.
+    as the number of words needs. Windows that this leaves as repeated are sorted
+    once more by their full hashes, as the shared numbers lack some bits of them.
 
     Each step is a column of its own, because what stands inside a lambda is
     computed again for every element.
@@ -49,15 +50,19 @@ def with_repeated_words(docs: DataFrame, width: int = 3) -> DataFrame:
     key = lambda i: shift("shiftleft", window(i)).bitwiseOR(i.cast("long"))
     windows = F.when(F.size("words") > width, F.transform(F.sequence(F.lit(0), F.size("words") - width), key)).otherwise(F.array().cast("array<long>"))
     same = lambda a, i: F.coalesce(shift("shiftrightunsigned", a.bitwiseXOR(F.get("ordered", i))) == 0, F.lit(False))
-    places = F.transform("repeats", lambda k: k.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1))
+    place = lambda k: k.bitwiseAND(shift("shiftleft", F.lit(1).cast("long")) - 1).cast("int")
+    full = F.sort_array(F.transform(F.transform("repeats", place), lambda p: F.struct(window(p).alias("hash"), p.alias("place"))))
+    equal = lambda a, i: F.coalesce(a["hash"] == F.get("full", i)["hash"], F.lit(False))
+    places = F.filter("full", lambda a, i: equal(a, i - 1) | equal(a, i + 1))["place"]
     covered = F.flatten(F.transform(places, lambda p: F.array(*[p + k for k in range(width)])))
     return (
         docs.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
         .withColumn("place_bits", F.ceil(F.log2(F.size("words") + 1)).cast("int"))
         .withColumn("ordered", F.sort_array(windows))
         .withColumn("repeats", F.filter("ordered", lambda k, i: same(k, i - 1) | same(k, i + 1)))
+        .withColumn("full", full)
         .withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
-        .drop("hashes", "place_bits", "ordered", "repeats")
+        .drop("hashes", "place_bits", "ordered", "repeats", "full")
     )
 
 

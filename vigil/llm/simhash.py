@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import in_small_batches, stored, whole_row
+from vigil.llm.common import drop_held, in_small_batches, stored, whole_row
 from vigil.llm.components import connected_components
 
 BITS = 64
@@ -51,6 +51,7 @@ def fingerprint_column(text, width: int = 4):
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
+        drop_held()
         found = np.fromiter((fingerprint(t.as_py(), width) for t in texts.cast(pa.large_binary())), np.uint64, len(texts))
         return pa.array(found.view(np.int64))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm.common import in_small_batches
+from vigil.llm.common import held_by_worker, in_small_batches
 
 # How this kind of vocabulary cuts a text before merging.
 _CUT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -130,9 +130,6 @@ class TokenCounter:
         return [sum(map(self.known.__getitem__, ws)) + len(p) - 1 for ws, p in zip(words, parts)]
 
 
-_COUNTERS: dict[int, TokenCounter] = {}
-
-
 def token_count_column(docs: DataFrame, tokenizer_file: str, text: str = "text"):
     """A column of token counts of ``text`` for a byte-level vocabulary file of the ``tokenizers`` library.
 
@@ -144,10 +141,7 @@ def token_count_column(docs: DataFrame, tokenizer_file: str, text: str = "text")
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
-        if id(shared.value) not in _COUNTERS:
-            _COUNTERS.clear()
-            _COUNTERS[id(shared.value)] = TokenCounter(shared.value)
-        counter, counts = _COUNTERS[id(shared.value)], []
+        counter, counts = held_by_worker(("token counter", shared.value), lambda: TokenCounter(shared.value)), []
         for at in range(0, len(texts), _DOCUMENTS_AT_ONCE):
             counts += counter.count([t.as_py() or "" for t in texts.slice(at, _DOCUMENTS_AT_ONCE)])
         return pa.array(counts, pa.int64())
