@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from vigil.operators.alarms import parity_policy
 from vigil.sources import bus
-from vigil.sources.result_json import result_objects
+from vigil.sources.result_json import read_upload
 
 # Made-up upload values for the test, malformed ones on purpose.
 VALUES = [
@@ -49,13 +49,13 @@ def test_bus_copies_count_once(spark):
 
 
 def test_what_is_json_and_what_is_not(spark):
-    assert [(o["pos"], dict(o["fields"])) for o in result_objects('[{"id":"1","id":"2"},{"id":"3"}]')] == [(0, {"id": "2"}), (1, {"id": "3"})]
+    assert [(o["pos"], dict(o["fields"])) for o in read_upload('[{"id":"1","id":"2"},{"id":"3"}]')[0]] == [(0, {"id": "2"}), (1, {"id": "3"})]
     for value in ("[{'id':'1'}]", '[{"id":NaN}]', '[{"id":"1"}] more', '[{"id":"1"}]]', "[" * 100_000):
-        assert result_objects(value) == []
+        assert read_upload(value)[0] == []
 
 
 def test_numbers_keep_their_text():
-    fields = dict(result_objects('[{"a":1e-05,"b":1.50,"c":{"d":[1.0,true,null,"é\\n"]},"e":"\\ud800"}]')[0]["fields"])
+    fields = dict(read_upload('[{"a":1e-05,"b":1.50,"c":{"d":[1.0,true,null,"é\\n"]},"e":"\\ud800"}]')[0][0]["fields"])
     assert fields == {"a": "1e-05", "b": "1.50", "c": '{"d":[1.0,true,null,"é\\n"]}', "e": "\ufffd"}
 
 

@@ -215,6 +215,32 @@ def late_data_drop(alarms: DataFrame, delay_ms: int = 1) -> DataFrame:
     return wm.select("record_seq", "alarm_id", "test_time", start.alias("window_start"), late.alias("late"))
 
 
+def missed_windows(alarms: DataFrame, size: int = FIVE_MINUTES_MS, n: int = 3, delay_ms: int = 1) -> DataFrame:
+    """Windows of time-policy alarms that reach ``n`` only with the alarms that came too late for them.
+
+    Lists the last ``n`` task ids, late ones included. A live job never tells
+    these windows; it tells all others with ``n`` alarms.
+    """
+    pairs = assign_windows(with_watermark_before(alarms, delay_ms).where(F.col("type") == F.lit("time")), size, size)
+    late = F.coalesce(F.col("watermark_before") >= F.col("window_end") - F.lit(1), F.lit(False))
+    groups = ["_k", "_kn", "window_start"]
+    d = pairs.select(*_nullsafe("alarm_id"), "window_start", *ARRIVAL, F.col("task_id").alias("_item"), late.alias("_late"))
+    counts = d.groupBy(*groups).agg(F.count(F.lit(1)).alias("alarm_count"), F.count_if("_late").alias("late_count"))
+    missed = counts.where((F.col("alarm_count") >= n) & (F.col("alarm_count") - F.col("late_count") < n))
+    item = F.struct(*[F.col(c) for c in ARRIVAL], F.col("_item"))
+    tails = last_n(d.join(missed, groups), groups, n).groupBy(*groups, "alarm_count", "late_count").agg(F.array_sort(F.collect_list(item)).alias("_tail"))
+    ids, key = id_list(F.transform("_tail", lambda x: x["_item"])), _restore("alarm_id")
+    return tails.select(
+        key,
+        "window_start",
+        (F.col("window_start") + F.lit(size)).alias("window_end"),
+        "alarm_count",
+        "late_count",
+        ids.alias("task_ids"),
+        count_message(n, ids, key).alias("message"),
+    )
+
+
 def on_time_in_windows(alarms: DataFrame, size: int, slide: int, offset: int = 0, delay_ms: int = 1) -> DataFrame:
     """Alarms exploded to their windows, minus the pairs that arrived after the window closed.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, time_windows, timers
 from vigil.operators.matching import sized_broadcast
-from vigil.plans.rule_jobs import template_alarm_records
+from vigil.plans.rule_jobs import hot_update_alarms, template_alarm_records
 from vigil.session import job
 from vigil.sources import tables
 
@@ -133,3 +133,10 @@ def last_n_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def timer_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timer episodes per template on event time."""
     return timers.timer_episodes(_projected(spark, data_dir))
+
+
+@job
+def missed_notification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute notifications that the live job never sent, because their alarms came late."""
+    found = hot_update_alarms(tables.probe_records(spark, data_dir), tables.rule_log(spark, data_dir))
+    return time_windows.missed_windows(alarm_ops.alarm_projection(found))

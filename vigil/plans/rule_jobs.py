@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
-from vigil.operators import matching, rules, user_conditions
+from vigil.operators import matching, rule_impact, rules, user_conditions
 from vigil.session import job, new_run_dir
 from vigil.sources import bus, rule_files, sinks, tables, templates
 
@@ -194,8 +194,10 @@ def upload_alarm_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def notification_sink(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
-    """Notification lines of the template alarms."""
-    return sinks.notification_lines(template_alarm_records(spark, data_dir), prefix)
+    """Notification lines of the template alarms, written as text to a folder of this run and returned."""
+    lines = sinks.notification_lines(template_alarm_records(spark, data_dir), prefix)
+    sinks.write_lines(lines, f"{new_run_dir(spark, 'notification_sink')}/lines")
+    return lines
 
 
 @job
@@ -230,3 +232,11 @@ def alarm_rate_by_template(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = records.join(per_hour(template_alarm_records(spark, data_dir), "alarm_count"), ["alarm_id", "hour_start"], "left")
     counts = counts.withColumn("alarm_count", F.coalesce("alarm_count", F.lit(0)))
     return counts.withColumn("alarm_share", F.col("alarm_count") / F.col("record_count"))
+
+
+@job
+def rule_sync_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored records each rule would match newly, or no longer, if the templates were synced now."""
+    before = rules.active_rule_set(tables.rule_log(spark, data_dir))
+    after = rules.rule_store_sync(before, tables.alarm_templates(spark, data_dir))
+    return rule_impact.change_impact(tables.probe_records(spark, data_dir), before, after)

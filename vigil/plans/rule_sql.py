@@ -237,3 +237,17 @@ RULE_HOT_UPDATE = f"""
 WITH {hot_update_alarms_cte()}
 SELECT record_seq, id, alarm_id, task_type_name, test_time, _detail AS alarm_info_detail, rule_name, rule_version
 FROM hot_alarms"""
+
+# Every rule of the store before and after a sync against every record, one by one.
+RULE_SYNC_IMPACT = f"""
+WITH before AS ({ACTIVE_RULE_SET}), after AS ({RULE_STORE_SYNC}),
+was AS (SELECT r.rule_name, p.record_seq FROM before r JOIN probe_records p ON p.alarm_info_detail IS NULL AND {_in_scope('r')} AND {_fires('r')}),
+now AS (SELECT r.rule_name, p.record_seq FROM after r JOIN probe_records p ON p.alarm_info_detail IS NULL AND {_in_scope('r')} AND {_fires('r')}),
+met AS (
+  SELECT coalesce(w.rule_name, n.rule_name) AS rule_name, w.record_seq IS NOT NULL AS b, n.record_seq IS NOT NULL AS a
+  FROM was w FULL JOIN now n ON w.rule_name = n.rule_name AND w.record_seq = n.record_seq
+),
+names AS (SELECT rule_name FROM before UNION SELECT rule_name FROM after)
+SELECT x.rule_name, count(*) FILTER (WHERE b) AS records_before, count(*) FILTER (WHERE a) AS records_after,
+       count(*) FILTER (WHERE a AND NOT b) AS records_gained, count(*) FILTER (WHERE b AND NOT a) AS records_lost
+FROM names x LEFT JOIN met m ON x.rule_name = m.rule_name GROUP BY x.rule_name"""

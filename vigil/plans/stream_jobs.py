@@ -13,6 +13,8 @@ force at its arrival time, so a replayed batch gives the same result.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from vigil.session import job, new_run_dir
 from vigil.sources import bus, sinks, tables
 from vigil.sources.tables import PROBE_RECORD_SCHEMA, RULE_LOG_SCHEMA
 from vigil.streaming import count_state
+from vigil.streaming.arrival import ArrivalOrder
 from vigil.streaming.event_time import EventTimeJob, closing_between, time_range
 from vigil.streaming.positions import TakenPositions
 from vigil.streaming.runner import run_until_done, start_foreach_batch
@@ -108,6 +111,21 @@ def probe_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
+def run_upload_rejects(spark, source: str | None, run_dir: str, kafka_options=None, available_now=True, max_files=None):
+    """Land what ingestion drops: messages that are no arrays, and array elements that are no results."""
+    out = BatchStore(spark, f"{run_dir}/out")
+    land = lambda new, batch_id: out.write(bus.rejected_items(new), batch_id)
+    return _run_bus_job(spark, source, run_dir, land, kafka_options, available_now, max_files)
+
+
+@job
+def upload_reject_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected uploads and elements with the reason, to find faulty agents and send data again."""
+    run = new_run_dir(spark, "upload_reject_job")
+    run_upload_rejects(spark, _bus_path(data_dir), run)
+    return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
+
+
 # ---------------------------------------------------------------- rule jobs on the bus
 
 
@@ -303,13 +321,13 @@ def _template_projection(spark: SparkSession, templates_path: str):
     return to_alarms
 
 
-def run_event_time_job(spark, records_path, run_dir, to_alarms, emit, delay_ms, max_files=None, available_now=True, flush=False) -> EventTimeJob:
+def run_event_time_job(spark, records_path, run_dir, to_alarms, emit, delay_ms, look_back_ms, max_files=None, available_now=True, flush=False) -> EventTimeJob:
     """Stream records through ``to_alarms`` and an event-time emitter.
 
     ``flush`` closes the windows that are still open, for input that has ended;
     a job that will be resumed keeps them open.
     """
-    job = EventTimeJob(spark, run_dir, to_alarms, emit, delay_ms)
+    job = EventTimeJob(spark, run_dir, to_alarms, emit, delay_ms, look_back_ms)
     q = start_foreach_batch(_records_stream(spark, records_path, max_files), job, f"{run_dir}/checkpoint", available_now)
     _finish(q, available_now)
     if available_now and flush:
@@ -331,6 +349,7 @@ def run_five_minute_job(spark, records_path, rule_log_path, run_dir, max_files=N
         _hot_update_projection(spark, rule_log_path),
         window_notices(time_windows.FIVE_MINUTES_MS, time_windows.FIVE_MINUTES_MS),
         1,
+        time_windows.FIVE_MINUTES_MS,
         max_files,
         available_now,
         flush,
@@ -350,7 +369,7 @@ def timer_job_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-time timer notices per template, late alarms dropped with a 1 s delay."""
     run = new_run_dir(spark, "timer_job_event_time")
     emit = EpisodeNotices(spark, run, timers.DEFAULT_DURATION_MS, timers.DEFAULT_THRESHOLD)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _hot_update_projection(spark, _rule_log_path(data_dir)), emit, 1000, flush=True)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _hot_update_projection(spark, _rule_log_path(data_dir)), emit, 1000, timers.DEFAULT_DURATION_MS, flush=True)
     return _union_or_empty(spark, job.results(), EPISODE_SCHEMA)
 
 
@@ -359,7 +378,7 @@ def stream_sliding_time_threshold(spark: SparkSession, data_dir: str) -> DataFra
     """30-second windows every second over the alarm stream, late alarms dropped."""
     run = new_run_dir(spark, "stream_sliding_time_threshold")
     templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_notices(30_000, 1_000), 1, flush=True)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_notices(30_000, 1_000), 1, 30_000, flush=True)
     return _union_or_empty(spark, job.results(), WINDOW_SCHEMA)
 
 
@@ -368,7 +387,7 @@ def stream_policy_sliding_window(spark: SparkSession, data_dir: str) -> DataFram
     """Detail summaries in 5-second windows every 3 seconds over the alarm stream."""
     run = new_run_dir(spark, "stream_policy_sliding_window")
     templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
-    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_summaries(5_000, 3_000), 1, flush=True)
+    job = run_event_time_job(spark, _records_path(data_dir), run, _template_projection(spark, templates), window_summaries(5_000, 3_000), 1, 5_000, flush=True)
     return _union_or_empty(spark, job.results(), SUMMARY_SCHEMA)
 
 
@@ -403,7 +422,7 @@ def run_all_policies(spark, records_path, rule_log_path, run_dir, max_files=None
         sinks.write_batch_lines(written.select(F.col("summary").alias("line")), f"{run_dir}/summaries_printed", batch_id)
         return written
 
-    return run_event_time_job(spark, records_path, run_dir, to_alarms, emit, 1, max_files, available_now, flush)
+    return run_event_time_job(spark, records_path, run_dir, to_alarms, emit, 1, 30_000, max_files, available_now, flush)
 
 
 @job
@@ -414,23 +433,118 @@ def all_policies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_or_empty(spark, job.results(), SUMMARY_SCHEMA)
 
 
-# ---------------------------------------------------------------- keyed state with applyInPandasWithState
+# ---------------------------------------------------------------- notifications from uploads
+
+
+class UploadNotifications:
+    """Uploads to notifications: time alarms by five-minute windows, count alarms by groups of five.
+
+    Both follow one arrival order over all partitions (message time, then
+    partition, offset and place in the message), so the result is the same
+    however the stream is cut. Alarms without a policy only move the watermark.
+    """
+
+    GROUP, LEAST = 5, 3
+    COLUMNS = ("policy", "alarm_id", "window_no", "task_ids", "message")
+
+    def __init__(self, spark: SparkSession, rule_log_path: str, run_dir: str, partitions: int):
+        self.spark, self.rule_log_path, self.run_dir = spark, rule_log_path, run_dir
+        self.taken = TakenPositions(spark, f"{run_dir}/positions")
+        self.order = ArrivalOrder(spark, f"{run_dir}/arrival", partitions)
+        self.count_state = BatchStore(spark, f"{run_dir}/count_state")
+        self.counted = BatchStore(spark, f"{run_dir}/count_notices")
+        self.timed = BatchStore(spark, f"{run_dir}/time_notices")
+        size = time_windows.FIVE_MINUTES_MS
+        self.notices = window_notices(size, size, self.LEAST)
+        self.events = EventTimeJob(spark, f"{run_dir}/events", self._settled_alarms, self._time_notices, 1, size)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        self.events(batch, batch_id)
+        batch.unpersist()
+
+    def _settled_alarms(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        records = bus.typed_results(bus.explode_results(self.taken.new_messages(batch, batch_id)))
+        records = records.withColumn("record_seq", F.struct(*BUS_POSITION))
+        found = alarm_ops.alarm_projection(hot_update_alarms(records, _read_rule_log(self.spark, self.rule_log_path)))
+        settled = self.order.release(found, batch, batch_id)
+        self._count_notices(settled, batch_id)
+        return settled
+
+    def _count_notices(self, alarms: DataFrame, batch_id: int) -> None:
+        seq = count_state.carry_recent(alarm_ops.count_branch(alarms), self.count_state, batch_id, self.GROUP)
+        fired = count_windows.tumbling_groups(seq, self.GROUP, self.LEAST).where("fired")
+        self._tell(fired.select(F.lit("count").alias("policy"), "alarm_id", F.col("group_no").alias("window_no"), "task_ids", "message"), self.counted, batch_id)
+
+    def _time_notices(self, alarms: DataFrame, old_wm, new_wm, batch_id: int) -> DataFrame:
+        rows = self.notices(alarms, old_wm, new_wm, batch_id)
+        return self._tell(rows.select(F.lit("time").alias("policy"), "alarm_id", F.col("window_start").alias("window_no"), "task_ids", "message"), self.timed, batch_id)
+
+    def _tell(self, notices: DataFrame, store: BatchStore, batch_id: int) -> DataFrame:
+        """Store the notices of a micro-batch and write their lines, both in place of an earlier attempt."""
+        store.write(notices, batch_id)
+        told = store.read_batch(batch_id)
+        sinks.write_batch_lines(told.select(F.col("message").alias("line")), f"{store.root}_lines", batch_id)
+        return told
+
+    def flush(self) -> None:
+        """Settle and close everything: the input has ended. Later input replaces what this adds."""
+        last = self.order.rows.latest_before(1 << 62)
+        if last is not None:
+            rest = self.order.waiting(last)
+            self._count_notices(rest, last + 1)
+            self.events.flush(rest)
+
+    def results(self) -> DataFrame:
+        parts = [self.events.results(), self.counted.read_all()]
+        found = [p.select(*self.COLUMNS) for p in parts if p is not None]
+        return functools.reduce(DataFrame.unionByName, found, self.spark.createDataFrame([], NOTIFICATION_SCHEMA))
+
+
+NOTIFICATION_SCHEMA = "policy string, alarm_id string, window_no bigint, task_ids string, message string"
+
+
+def run_upload_notifications(
+    spark, source: str | None, rule_log_path: str, run_dir: str, partitions: int, kafka_options=None, available_now=True, max_files=None, flush=False
+) -> UploadNotifications:
+    """Stream uploads of a topic with so many ``partitions`` to notifications, under rules as changed while running."""
+    notifications = UploadNotifications(spark, rule_log_path, run_dir, partitions)
+    messages = bus.read_bus_stream(spark, source, kafka_options, max_files)
+    _finish(start_foreach_batch(messages, notifications, f"{run_dir}/checkpoint", available_now), available_now)
+    if available_now and flush:
+        notifications.flush()
+    return notifications
+
+
+@job
+def upload_notification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notifications by alarm policy, straight from the uploads on the bus."""
+    partitions = tables.upload_messages(spark, data_dir).select("partition").distinct().count()
+    run = new_run_dir(spark, "upload_notification_job")
+    return run_upload_notifications(spark, _bus_path(data_dir), _rule_log_path(data_dir), run, partitions, flush=True).results()
+
+
+# ---------------------------------------------------------------- count windows with state by template
 
 
 def run_stateful_count(spark, records_path, templates_path, run_dir, k, policy, finish, max_files=None, available_now=True):
-    """Template alarms through per-key count state (``applyInPandasWithState``) into a file sink."""
-    templates = spark.read.parquet(templates_path)
-    alarms = alarm_ops.alarm_projection(template_alarms(_records_stream(spark, records_path, max_files), templates))
-    if policy is not None:
-        alarms = alarms.where(F.col("type") == F.lit(policy))
-    out = finish(count_state.stateful_sequence(alarms, k))
-    q = (
-        out.writeStream.format("parquet")
-        .option("path", f"{run_dir}/out")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-    )
-    q = q.trigger(availableNow=True).start() if available_now else q.start()
+    """Template alarms through count windows whose state is carried between micro-batches.
+
+    A template's alarms are split by arrival time, so one with a large share of
+    them is spread over tasks.
+    """
+    out = BatchStore(spark, f"{run_dir}/out")
+    state = BatchStore(spark, f"{run_dir}/state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        alarms = alarm_ops.alarm_projection(template_alarms(batch, spark.read.parquet(templates_path)))
+        if policy is not None:
+            alarms = alarms.where(F.col("type") == F.lit(policy))
+        alarms = alarms.persist()
+        out.write(finish(count_state.carry_recent(alarms, state, batch_id, k)), batch_id)
+        alarms.unpersist()
+
+    q = start_foreach_batch(_records_stream(spark, records_path, max_files), handle, f"{run_dir}/checkpoint", available_now)
     return _finish(q, available_now)
 
 
@@ -438,7 +552,7 @@ def _stateful_count_job(spark: SparkSession, data_dir: str, name: str, k: int, p
     run = new_run_dir(spark, name)
     templates = tables.table_path(data_dir, tables.ALARM_TEMPLATES)
     run_stateful_count(spark, _records_path(data_dir), templates, run, k, policy, finish)
-    return spark.read.parquet(f"{run}/out")
+    return BatchStore(spark, f"{run}/out").read_all().drop("batch_id")
 
 
 @job

@@ -200,3 +200,30 @@ FROM c WHERE n >= 3"""
 STREAM_COUNT_WINDOW_TUMBLING = alarm_sql.COUNT_WINDOW_TUMBLING
 STREAM_COUNT_WINDOW_SLIDING = alarm_sql.COUNT_WINDOW_SLIDING
 STREAM_MOVING_AVERAGE_SCORE = alarm_sql.MOVING_AVERAGE_SCORE
+
+# Uploads as the record table, so that the SQL over probe records holds for them.
+_UPLOADS_AS_RECORDS = f"""{UPLOAD_RECORDS_CTE},
+probe_records AS (SELECT row_number() OVER (ORDER BY received_at, partition, "offset", pos) AS record_seq, * FROM upload_records)"""
+
+UPLOAD_NOTIFICATION_JOB = f"""
+WITH {_UPLOADS_AS_RECORDS}
+SELECT 'time' AS policy, alarm_id, window_start AS window_no, task_ids, message FROM ({FIVE_MINUTE_JOB})
+UNION ALL
+SELECT 'count', alarm_id, group_no, task_ids, message
+FROM ({alarm_sql.COUNT_WINDOW_TUMBLING.replace(alarm_sql.PROJECTED_CTE, _HOT_PROJECTED_CTE)}) WHERE fired"""
+
+MISSED_NOTIFICATION_JOB = f"""
+WITH {_HOT_PROJECTED_CTE}, {_with_watermark(1)},
+g AS (
+  SELECT alarm_id, test_time // 300000 * 300000 AS window_start, count(*) AS c,
+         count(*) FILTER (WHERE wm >= test_time // 300000 * 300000 + 299999) AS late,
+         list(task_id ORDER BY received_at DESC, record_seq DESC) AS l
+  FROM timed WHERE type = 'time' GROUP BY 1, 2
+),
+told AS (
+  SELECT *, '[' || array_to_string(list_transform(list_reverse(l[1:3]), lambda x: coalesce(x, 'null')), ', ') || ']' AS task_ids
+  FROM g WHERE c >= 3 AND c - late < 3
+)
+SELECT alarm_id, window_start, window_start + 300000 AS window_end, c AS alarm_count, late AS late_count, task_ids,
+       '总数为：3task_id为==》' || task_ids || 'alarm_id为==》' || coalesce(alarm_id, 'null') AS message
+FROM told"""

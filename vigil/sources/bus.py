@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.sources.result_json import result_objects_column
+from vigil.sources.result_json import rejects_column, result_objects_column
 from vigil.sources.tables import UPLOAD_SCHEMA, stream_table
 
 MESSAGE_KEY = ("topic", "partition", "offset")
@@ -65,6 +65,12 @@ def explode_results(messages: DataFrame) -> DataFrame:
     )
 
 
+def rejected_items(messages: DataFrame) -> DataFrame:
+    """What :func:`explode_results` leaves out, one row per message or array element, with its ``reason`` and whole message."""
+    found = messages.select("partition", "offset", F.explode(rejects_column("value")).alias("reject"), "key", "value", "timestamp")
+    return found.select("partition", "offset", "reject.pos", "reject.reason", "key", "value", "timestamp")
+
+
 def _field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(name))
 

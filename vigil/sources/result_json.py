@@ -1,4 +1,8 @@
-"""Result objects of an upload, with every value as the text it had in the JSON."""
+"""Result objects of an upload, with every value as the text it had in the JSON, and what else it holds.
+
+One reading of a message gives both, so each element of an array is either a
+result or a reject.
+"""
 
 from __future__ import annotations
 
@@ -43,26 +47,36 @@ def _text(value) -> str | None:
     return text
 
 
-def result_objects(value: str | None) -> list[dict]:
-    """The objects of a JSON array with their places; none for anything else.
+def read_upload(value: str | None) -> tuple[list[dict], list[dict]]:
+    """The objects of a JSON array, and the rejects: ``pos`` and ``reason``.
 
-    Of a repeated key the last value counts. ``integers`` names the keys whose
-    value is a JSON integer.
+    Objects come with their places in the array. Of a repeated key the last value
+    counts; ``integers`` names the keys whose value is a JSON integer. An array's
+    other elements are rejected as ``not_object``. Anything but an array is
+    rejected whole, without a place: as ``null``, ``blank``, ``malformed`` or
+    ``not_array``.
     """
+    whole = lambda reason: ([], [{"pos": None, "reason": reason}])
+    if value is None:
+        return whole("null")
+    if not value.strip():
+        return whole("blank")
     try:
-        elements = _DECODER.decode(value) if value else None
-        found = enumerate(elements if isinstance(elements, list) else [])
-        return [
+        elements = _DECODER.decode(value)
+        if not isinstance(elements, list):
+            return whole("not_array")
+        results = [
             {
                 "pos": pos,
                 "fields": [(_text(k), _text(v)) for k, v in element.items()],
                 "integers": [_text(k) for k, v in element.items() if isinstance(v, _Integer)],
             }
-            for pos, element in found
+            for pos, element in enumerate(elements)
             if isinstance(element, dict)
         ]
+        return results, [{"pos": pos, "reason": "not_object"} for pos, element in enumerate(elements) if not isinstance(element, dict)]
     except (ValueError, RecursionError):
-        return []
+        return whole("malformed")
 
 
 _ARROW_TYPE = pa.list_(pa.struct([("pos", pa.int32()), ("fields", pa.map_(pa.string(), pa.string())), ("integers", pa.list_(pa.string()))]))
@@ -73,5 +87,11 @@ _TYPE = T.ArrayType(
 
 @F.arrow_udf(_TYPE)
 def result_objects_column(values: pa.Array) -> pa.Array:
-    """:func:`result_objects` of a column of message values."""
-    return pa.array([result_objects(v.as_py()) for v in values], _ARROW_TYPE)
+    """The result objects of each message value."""
+    return pa.array([read_upload(v.as_py())[0] for v in values], _ARROW_TYPE)
+
+
+@F.arrow_udf(T.ArrayType(T.StructType().add("pos", "integer").add("reason", "string")))
+def rejects_column(values: pa.Array) -> pa.Array:
+    """What each message value holds beside result objects."""
+    return pa.array([read_upload(v.as_py())[1] for v in values], pa.list_(pa.struct([("pos", pa.int32()), ("reason", pa.string())])))

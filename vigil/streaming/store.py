@@ -48,6 +48,10 @@ class BatchStore:
         return sorted(ids)
 
     def latest_before(self, batch_id: int) -> int | None:
+        # Micro-batches are numbered in turn, so this is the answer in all but a few cases, without listing them all.
+        fs, _ = self._fs()
+        if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path(batch_id - 1)}/_SUCCESS")):
+            return batch_id - 1
         earlier = [b for b in self.batch_ids() if b < batch_id]
         return earlier[-1] if earlier else None
 
