@@ -35,27 +35,25 @@ def templates(spark, rows):
     return spark.createDataFrame(rows, "id string, task_type_name string, delete_flag int")
 
 
-# Seven active templates: ids and task types.
-SEVEN = [
-    ("PingWest", "PING"), ("PingEast", "PING"), ("PingHome", "PING"), ("PingIdle", "PING"),
-    ("TraceOne", "TRACE"), ("DnsMain1", "DNS"), ("HttpShop", "HTTP"),
+# Active templates of a shop with a depot, made up for the tests: ids and task types.
+SITES = [
+    ("DepotPing", "PING"), ("AnnexPing", "PING"), ("SpareLink", "PING"),
+    ("DepotPath", "TRACE"), ("CheckoutDns", "DNS"), ("CheckoutWeb", "HTTP"),
 ]
 
 
-def twenty_four(spark):
-    """Records 1..24 rotating over six templates, 300 ms apart, every metric 1.524."""
-    plan = {
-        "PingEast": ("PING", [1, 13]), "PingHome": ("PING", [5, 17]), "PingWest": ("PING", [9, 21]),
-        "HttpShop": ("HTTP", [3, 7, 11, 15, 19, 23]), "DnsMain1": ("DNS", [2, 6, 10, 14, 18, 22]),
-        "TraceOne": ("TRACE", [4, 8, 12, 16, 20, 24]),
-    }
-    rows = []
-    for aid, (ttype, ids) in plan.items():
-        for i in ids:
-            m = 1.524
-            rows.append(record(i, str(i), ttype, aid, T0 + (i - 1) * 300,
-                               jitter=m if ttype in ("PING", "TRACE") else None,
-                               time_cost=m if ttype in ("DNS", "HTTP") else None,
-                               dns_cost=m if ttype == "HTTP" else None,
-                               recv_ms=T0 + (i - 1) * 300))
+def shop_morning(spark):
+    """Fourteen records of a morning, in arrival order: id, template, seconds since the start, metric.
+
+    Two are healthy, one id has no policy, and some alarms of a template share their second.
+    """
+    metric = {"PING": "jitter", "TRACE": "jitter", "DNS": "time_cost", "HTTP": "dns_cost"}
+    plan = [
+        ("11", "CheckoutWeb", 0, 3.5), ("20", "DepotPath", 0, 0.4), ("2", "DepotPing", 10, 1.2), ("4", "DepotPing", 10, 7.0),
+        ("x7", "CheckoutDns", 50, 9.0), ("22", "DepotPath", 100, 2.0), ("6", "DepotPing", 250, 1.1), ("8", "DepotPing", 310, 4.0),
+        ("13", "CheckoutWeb", 600, 1.0), ("15", "CheckoutWeb", 600, 2.5), ("17", "CheckoutWeb", 600, 6.0),
+        ("19", "CheckoutWeb", 3000, 2.0), ("21", "CheckoutWeb", 3060, 2.0), ("23", "CheckoutWeb", 3100, 8.0),
+    ]
+    types = dict(SITES)
+    rows = [record(i, rid, types[site], site, T0 + 1000 * second, **{metric[types[site]]: value}) for i, (rid, site, second, value) in enumerate(plan)]
     return spark.createDataFrame(rows, RECORD_DDL)

@@ -12,6 +12,7 @@ BATCH = [
         "rule_store_scan", "rule_store_sync", "metric_for_task_type", "scope_guard", "threshold_predicate",
         "annotate_alarm", "alarm_filter", "alarms_from_templates", "notification_sink", "task_type_rule_alarms",
         "rule_match_first", "rule_match_all", "rule_match_keyed_latest", "rule_tag_passthrough", "rule_hot_update",
+        "rule_sync_impact",
     )
 ] + [
     (alarm_jobs, alarm_sql, n)
@@ -22,7 +23,7 @@ BATCH = [
         "count_window_tumbling", "count_window_sliding", "count_window_evicting", "moving_average_score",
         "streak_within_span", "last_n_status", "timer_threshold",
     )
-] + [(rule_jobs, stream_sql, "json_batch_explode"), (rule_jobs, stream_sql, "upload_alarm_extract")]
+] + [(rule_jobs, stream_sql, "json_batch_explode"), (rule_jobs, stream_sql, "upload_alarm_extract"), (alarm_jobs, stream_sql, "missed_notification_job")]
 
 
 @pytest.mark.parametrize("jobs,sql,name", BATCH, ids=[b[2] for b in BATCH])

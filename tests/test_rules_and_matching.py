@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from helpers import RECORD_DDL, SEVEN, T0, record, templates, ts, twenty_four
+from helpers import RECORD_DDL, SITES, T0, record, shop_morning, templates, ts
 from vigil.operators import matching, rules
 from vigil.plans import rule_jobs, stream_jobs
 
@@ -42,7 +42,7 @@ def test_dns_record_with_only_jitter_does_not_match_dns_rule(spark):
 
 
 def test_unknown_or_null_alarm_id_gives_no_alarm(spark):
-    t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
+    t = templates(spark, [(i, ty, 0) for i, ty in SITES])
     recs = spark.createDataFrame(
         [record(1, "1", "PING", None, T0, jitter=5.0), record(2, "2", "PING", "nope", T0, jitter=5.0)], RECORD_DDL
     )
@@ -50,25 +50,25 @@ def test_unknown_or_null_alarm_id_gives_no_alarm(spark):
 
 
 def test_arrived_detail_kept_once_and_never_retagged(spark):
-    t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
-    recs = spark.createDataFrame([record(1, "1", "PING", "PingEast", T0, jitter=5.0, detail="agent 标记")], RECORD_DDL)
+    t = templates(spark, [(i, ty, 0) for i, ty in SITES])
+    recs = spark.createDataFrame([record(1, "1", "PING", "DepotPing", T0, jitter=5.0, detail="agent 标记")], RECORD_DDL)
     out = rule_jobs.template_alarms(recs, t).collect()
     assert len(out) == 1 and out[0].alarm_info_detail == "agent 标记" and out[0].rule_name is None
 
 
 def test_first_match_vs_all_matches_on_type_rules(spark):
-    t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
+    t = templates(spark, [(i, ty, 0) for i, ty in SITES])
     type_rules = rules.rules_by_task_type(t)
-    recs = spark.createDataFrame([record(1, "1", "PING", "PingEast", T0, jitter=0.5)], RECORD_DDL)
-    assert matching.tag_all(recs, type_rules).count() == 4
+    recs = spark.createDataFrame([record(1, "1", "PING", "DepotPing", T0, jitter=0.5)], RECORD_DDL)
+    assert matching.tag_all(recs, type_rules).count() == 3
     first = matching.alarms_first_match(recs, type_rules).collect()
-    assert [r.rule_name for r in first] == ["PingWest"]
+    assert [r.rule_name for r in first] == ["AnnexPing"]
 
 
-def test_twenty_four_records_all_alarm(spark):
-    t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
-    alarms = rule_jobs.template_alarms(twenty_four(spark), t)
-    assert alarms.count() == 24
+def test_only_records_above_the_threshold_alarm(spark):
+    t = templates(spark, [(i, ty, 0) for i, ty in SITES])
+    alarms = rule_jobs.template_alarms(shop_morning(spark), t)
+    assert {r.id for r in shop_morning(spark).collect()} - {r.id for r in alarms.collect()} == {"20", "13"}
 
 
 def test_hot_update_delete_between_arrivals(spark):

@@ -45,7 +45,7 @@ def test_timer_event_time_over_many_batches(spark, small, sliced):
     run = _run()
     emit = stream_jobs.EpisodeNotices(spark, run, 5000, 3)
     to_alarms = stream_jobs._hot_update_projection(spark, f"{small}/rule_log.parquet")
-    job = stream_jobs.run_event_time_job(spark, sliced, run, to_alarms, emit, 1000, max_files=1, flush=True)
+    job = stream_jobs.run_event_time_job(spark, sliced, run, to_alarms, emit, 1000, 5000, max_files=1, flush=True)
     assert diff(spark_rows(job.results()), duck_rows(small, stream_sql.TIMER_JOB_EVENT_TIME)) is None
 
 

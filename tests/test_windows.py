@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from helpers import ALARM_DDL, SEVEN, T0, alarm, templates, twenty_four
+from helpers import ALARM_DDL, SITES, T0, alarm, shop_morning, templates
 from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, time_windows, timers
 from vigil.operators.sequence import keyed_recent, max_before
@@ -13,35 +13,36 @@ def _alarms(spark, rows):
     return spark.createDataFrame(rows, ALARM_DDL)
 
 
-def _fixture_alarms(spark):
-    t = templates(spark, [(i, ty, 0) for i, ty in SEVEN])
-    return alarm_ops.alarm_projection(rule_jobs.template_alarms(twenty_four(spark), t))
+def _shop_alarms(spark):
+    t = templates(spark, [(i, ty, 0) for i, ty in SITES])
+    return alarm_ops.alarm_projection(rule_jobs.template_alarms(shop_morning(spark), t))
 
 
-def test_policy_split_of_twenty_four(spark):
-    split = alarm_ops.policy_split(_fixture_alarms(spark)).collect()
-    assert sum(r.to_time for r in split) == 12 and sum(r.to_count for r in split) == 12
+def test_policies_of_a_morning(spark):
+    split = alarm_ops.policy_split(_shop_alarms(spark)).collect()
+    # Even ids are judged by time, odd ones by count, and x7 by neither.
+    assert (len(split), sum(r.to_time for r in split), sum(r.to_count for r in split)) == (12, 5, 6)
 
 
-def test_count_windows_of_twenty_four(spark):
-    a = _fixture_alarms(spark)
-    assert count_windows.count_window_single(a).count() == 12
+def test_count_windows_of_a_morning(spark):
+    a = _shop_alarms(spark)
+    assert count_windows.count_window_single(a).count() == 6
     tumbling = count_windows.count_window_tumbling(a).collect()
-    assert [(r.alarm_id, r.task_ids) for r in tumbling] == [("HttpShop", "[3, 7, 11]")]
-    sliding = sorted(r.task_ids for r in count_windows.count_window_sliding(a).collect())
-    assert sliding == ["[3, 7, 11, 15, 19]", "[7, 11, 15, 19, 23]"]
-    evicting = count_windows.count_window_evicting(a).collect()
-    assert len(evicting) == 24 and sum(r.reached for r in evicting) == 12
-
-
-def test_policy_windows_of_twenty_four(spark):
-    a = _fixture_alarms(spark)
-    w = time_windows.policy_sliding_window(a)
-    assert w.count() == 21
-    q = {r.window_start - T0: r.summary.count(";") for r in w.where(F.col("alarm_id") == "DnsMain1").collect()}
-    assert q == {-3000: 2, 0: 4, 3000: 3, 6000: 1}
-    five = time_windows.five_minute_tumbling(a).where("fired").collect()
-    assert sorted((r.alarm_id, r.task_ids) for r in five) == [("TraceOne", "[16, 20, 24]"), ("DnsMain1", "[14, 18, 22]")]
+    assert [(r.alarm_id, r.span, r.task_ids) for r in tumbling] == [("CheckoutWeb", 600_000, "[11, 15, 17]")]
+    sliding = [(r.span, r.task_ids) for r in count_windows.count_window_sliding(a).orderBy("record_seq").collect()]
+    assert sliding == [(3_060_000, "[11, 15, 17, 19, 21]"), (2_500_000, "[15, 17, 19, 21, 23]")]
+    evicting = {r.record_seq: r.task_ids for r in count_windows.count_window_evicting(a).collect() if r.reached}
+    assert evicting == {6: "[2, 4, 6]", 7: "[4, 6, 8]", 10: "[11, 15, 17]", 11: "[15, 17, 19]", 12: "[17, 19, 21]", 13: "[19, 21, 23]"}
+
+
+def test_time_windows_of_a_morning(spark):
+    a = _shop_alarms(spark)
+    depot = time_windows.policy_sliding_window(a).where(F.col("alarm_id") == "DepotPing").collect()
+    assert {(r.window_start - T0) // 1000: r.alarm_count for r in depot} == {6: 2, 9: 2, 246: 1, 249: 1, 306: 1, 309: 1}
+    five = time_windows.five_minute_tumbling(a).collect()
+    assert {(r.alarm_id, r.window_start - T0): r.task_ids for r in five} == {
+        ("DepotPing", 0): "[2, 4, 6]", ("DepotPing", 300_000): None, ("DepotPath", 0): None
+    }
 
 
 def test_sliding_window_membership_edges(spark):

@@ -75,8 +75,12 @@ def _field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), F.lit(name))
 
 
+# Texts that read as a number. A cast alone also takes the forms of program code, such as 1.5d.
+NUMBER = r"^[ \t\r\n]*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?(?i:inf(inity)?))[ \t\r\n]*\z"
+
+
 def _number(name: str) -> Column:
-    return F.expr(f"try_cast(try_element_at(fields, '{name}') AS double)")
+    return F.when(_field(name).rlike(NUMBER), _field(name).try_cast("double"))
 
 
 def typed_results(results: DataFrame) -> DataFrame:
