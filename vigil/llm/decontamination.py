@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.llm.common import in_small_batches, stored, whole_row
+from vigil.llm.common import drop_held, in_small_batches, stored, whole_row
 
 WINDOW = 13
 SLICE_WORDS = 200_000
 # UTF-8 bytes of words: digits, lower-case letters and everything beyond ASCII.
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-HITS_TYPE = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: long, end: long>>>"
+HITS_TYPE = "struct<n_words: long, n_hit: long, items: array<string>, spans: array<struct<start: long, end: long>>, clean: string>"
 
 
 class SuffixAutomaton:
@@ -146,11 +146,20 @@ def _item_slices(benchmark: DataFrame, slice_words: int):
         yield [(r.item_id if r.item_id is not None else "", words_of(r.text)) for r in rows.toLocalIterator()]
 
 
-def _hits_column(text, earlier, automaton):
-    """Hits of one slice, merged with those that earlier slices found."""
+def _cut(raw: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """A text without the words in ``spans`` and what stands between them."""
+    at = [m.span() for m in _WORDS.finditer(raw.lower())]
+    for start, end in reversed(spans):
+        raw = raw[: at[start][0]] + raw[at[end - 1][1] :]
+    return raw
+
+
+def _hits_column(text, earlier, automaton, cut: bool):
+    """Hits of one slice, merged with those that earlier slices found. With ``cut``, ``clean`` is the text without them."""
 
     @F.arrow_udf(HITS_TYPE)
     def of(texts: pa.Array, found: pa.Array) -> pa.Array:
+        drop_held()
         search = automaton.value
         out = []
         for text, before in zip(texts.cast(pa.large_binary()), found):
@@ -160,11 +169,13 @@ def _hits_column(text, earlier, automaton):
             if before:
                 spans = _merged(spans + [(s["start"], s["end"]) for s in before["spans"]])
                 items |= set(before["items"])
-            out.append({"n_words": len(words), "n_hit": sum(e - s for s, e in spans), "items": sorted(items), "spans": [{"start": s, "end": e} for s, e in spans]})
-        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+            clean = _cut(raw, spans) if cut and spans else None
+            out.append({"clean": clean, "n_words": len(words), "n_hit": sum(e - s for s, e in spans), "items": sorted(items), "spans": [{"start": s, "end": e} for s, e in spans]})
+        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("clean", pa.string())])
         return pa.array(out, kind)
 
-    return of(text, earlier)
+    # Else Spark may search a text anew for each place that uses its hits.
+    return of.asNondeterministic()(text, earlier)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -177,8 +188,9 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slice_words: int = SLICE_WORDS) -> DataFrame:
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slice_words: int = SLICE_WORDS, cut: bool = False) -> DataFrame:
     """``docs`` as a struct ``row``, with ``hits``: number of words, hit words, items found and spans of hit words.
+    With ``cut`` also ``clean``, the text without these spans, where there are any.
 
     Every row is returned. Null and empty texts have no words and no hits. An
     empty benchmark hits nothing. Repeated items count once; a null ``item_id``
@@ -189,30 +201,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
         if done:  # so that no task holds more than one automaton
             out = stored(out, "benchmark_hits")
         automaton = docs.sparkSession.sparkContext.broadcast(SuffixAutomaton(items, window))
-        out = out.withColumn("hits", _hits_column(F.col("text"), F.col("hits"), automaton))
+        out = out.withColumn("hits", _hits_column(F.col("text"), F.col("hits"), automaton, cut))
     return out.select("row", "hits")
 
 
-def without_spans(text, spans):
-    """A column of ``text`` without the words in ``spans`` and what stands between them."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts, cuts):
-            raw = text.as_py()
-            if raw and spans.as_py():
-                raw = raw.encode()
-                at = [m.span() for m in _WORDS.finditer(raw.lower())]
-                for span in reversed(spans.as_py()):
-                    raw = raw[: at[span["start"]][0]] + raw[at[span["end"] - 1][1] :]
-                raw = raw.decode()
-            out.append(raw)
-        return pa.array(out, pa.string())
-
-    return cut(text, spans)
-
-
 def is_contaminated(hits, min_share: float = 0.05):
     """Whether hit words are at least ``min_share`` of a document's words."""
     return (hits["n_hit"] > 0) & (hits["n_hit"] >= hits["n_words"] * F.lit(min_share).cast("decimal(10,6)"))
@@ -226,10 +218,9 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, m
     there is such a column, is counted anew. Documents without hits stay as
     they are, null and empty texts included.
     """
-    found = benchmark_hits(docs, benchmark, window).where(~is_contaminated(F.col("hits"), min_share))
+    found = benchmark_hits(docs, benchmark, window, cut=True).where(~is_contaminated(F.col("hits"), min_share))
     touched = F.col("hits.n_hit") > 0
-    text = F.when(touched, without_spans(F.when(touched, F.col("row.text")), F.col("hits.spans"))).otherwise(F.col("row.text"))
-    out = found.select("row.*", text.alias("__clean"), touched.alias("__touched"))
+    out = found.select("row.*", F.coalesce("hits.clean", "row.text").alias("__clean"), touched.alias("__touched"))
     columns = []
     for name in docs.columns:
         if name == "text":
