@@ -1,8 +1,11 @@
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import functions as F
 
 from helpers import RECORD_DDL, SITES, T0, record, shop_morning, templates, ts
 from vigil.operators import matching, rules
-from vigil.plans import rule_jobs, stream_jobs
+from vigil.plans import rule_jobs
+from vigil.sources import snapshots
 
 
 def test_active_templates_keep_only_flag_zero(spark):
@@ -120,6 +123,15 @@ def test_many_live_periods_of_a_rule_store(spark):
 def test_each_sync_publishes_a_whole_snapshot(spark, small, tmp_path):
     first = rule_jobs.rule_store_sync(spark, small, str(tmp_path))
     again = rule_jobs.rule_store_sync(spark, small, str(tmp_path))
-    newest = stream_jobs.latest_snapshot(spark, str(tmp_path))
+    newest = snapshots.latest_snapshot(spark, str(tmp_path))
     assert len(list(tmp_path.glob("version=*/_SUCCESS"))) == 2
     assert sorted(first.collect(), key=str) == sorted(again.collect(), key=str) == sorted(newest.select(first.columns).collect(), key=str)
+
+
+def test_snapshots_published_at_once_get_a_number_each(spark, tmp_path):
+    publish = lambda i: snapshots.publish_snapshot(spark.range(i, i + 1), str(tmp_path))
+    with ThreadPoolExecutor(4) as writers:
+        paths = list(writers.map(publish, range(8)))
+    assert sorted(paths) == [f"{tmp_path}/version={n}" for n in range(1, 9)]
+    assert [spark.read.parquet(p).first().id for p in paths] == list(range(8))
+    assert sorted(p.name for p in tmp_path.iterdir()) == [f"version={n}" for n in range(1, 9)]

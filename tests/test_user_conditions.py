@@ -1,6 +1,7 @@
 """User-written conditions and reports on templates and snapshots, with expected rows written by hand."""
 
 import datetime as dt
+import random
 
 from helpers import RECORD_DDL, T0, record
 from vigil.operators import user_conditions
@@ -64,3 +65,70 @@ def test_alarm_rate_by_hour(spark, tmp_path):
     templates.write.parquet(f"{tmp_path}/alarm_templates.parquet")
     got = sorted(map(tuple, rule_jobs.alarm_rate_by_template(spark, str(tmp_path)).collect()))
     assert got == [("A", T0, 2, 1, 0.5), ("A", T0 + hour, 1, 0, 0.0), ("gone", T0, 1, 0, 0.0)]
+
+
+def _first_tags(record, conditions):
+    """Each group's tag on a record, in order of the groups, tried one condition after another."""
+    def passes(test):
+        if test is None:
+            return False
+        field, op, text, number = test
+        if op == ">" and field in user_conditions.METRICS:
+            return record[field] is not None and number is not None and record[field] > number
+        if op in ("=", "!=") and field in user_conditions.NAMES:
+            return (text is not None and record[field] == text) == (op == "=")
+        return False
+
+    found, ended = [], set()
+    for cid, group, _, tests, action, _ in sorted(conditions, key=lambda c: (c[1], -c[2], c[0])):
+        if group not in ended and action in ("tag", "halt") and all(map(passes, tests)):
+            ended.add(group)
+            if action == "tag":
+                found.append((record["record_seq"], group, cid))
+    return found
+
+
+def test_random_conditions_equal_trying_one_after_another(spark):
+    rng = random.Random(5)
+    number = lambda: rng.choice([None, float("nan"), 1.0, 2.0, 3.0])
+
+    def test():
+        if rng.random() < 0.04:
+            return None
+        if rng.random() < 0.4:
+            return (rng.choice(user_conditions.METRICS), rng.choice(">>>>="), None, number())
+        return (rng.choice(user_conditions.NAMES), rng.choice(["=", "!=", "!="]), rng.choice(["A", "B", "C", "a", None]), None)
+
+    conditions = [
+        (i, rng.choice("xyzXYZ"), rng.randrange(4), [test() for _ in range(rng.randrange(4))], rng.choice(["tag", "tag", "halt", "skip"]), "m")
+        for i in range(90)
+    ]
+    rows = [
+        record(i, str(i), rng.choice(["A", "B", None]), rng.choice(["A", "B", "C", None]), T0, number(), number(), number()) for i in range(300)
+    ]
+    names = [part.split()[0] for part in RECORD_DDL.split(", ")]
+    want = [_first_tags(dict(zip(names, row)), conditions) for row in rows]
+    records, table = spark.createDataFrame(rows, RECORD_DDL), spark.createDataFrame(conditions, CONDITIONS)
+    got = user_conditions.all_group_tags(records, table).select("record_seq", "rule_group", "condition_id")
+    assert sorted(map(tuple, got.collect())) == sorted(tag for tags in want for tag in tags)
+    got = user_conditions.condition_alarms(records, table).select("record_seq", "rule_group", "condition_id")
+    assert sorted(map(tuple, got.collect())) == sorted(tags[0] for tags in want if tags)
+
+
+def test_ten_thousand_conditions_leave_the_plan_as_it_is(spark):
+    # Group after group: all alarms but those of one template stop, and those tag above 1.
+    rows = [
+        row
+        for i in range(5000)
+        for row in (
+            (2 * i, f"g{i}", 9, [("alarm_id", "!=", f"T{i}", None)], "halt", None),
+            (2 * i + 1, f"g{i}", 1, [("jitter", ">", None, 1.0), ("alarm_id", "=", f"T{i}", None)], "tag", "high "),
+        )
+    ]
+    conditions = spark.createDataFrame(rows, CONDITIONS)
+    records = spark.createDataFrame([record(i, str(i), "PING", f"T{i * 2500}", T0, jitter=2.0) for i in range(3)], RECORD_DDL)
+    few = user_conditions.condition_alarms(records, conditions.where("condition_id < 0"))
+    many = user_conditions.condition_alarms(records, conditions)
+    assert sorted((r.record_seq, r.rule_group) for r in many.collect()) == [(0, "g0"), (1, "g2500")]
+    size = lambda df: len(df._jdf.queryExecution().analyzed().toString())
+    assert size(many) < 1.1 * size(few)

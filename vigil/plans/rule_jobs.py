@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
 from vigil.operators import matching, rule_impact, rules, user_conditions
 from vigil.session import job, new_run_dir
-from vigil.sources import bus, rule_files, sinks, tables, templates
+from vigil.sources import bus, rule_files, sinks, snapshots, tables, templates
 
 RECORD_OUT = ("record_seq", "id", "alarm_id", "task_type_name", "test_time", "alarm_info_detail")
 
@@ -57,7 +55,7 @@ def rule_store_sync(spark: SparkSession, data_dir: str, store_dir: str | None =
     """The store after applying the current templates, written as a new snapshot below ``store_dir``."""
     stored = rules.active_rule_set(tables.rule_log(spark, data_dir))
     synced = rules.rule_store_sync(stored, tables.alarm_templates(spark, data_dir))
-    path = sinks.publish_snapshot(synced, store_dir or new_run_dir(spark, "rule_store"), version=int(time.time() * 1000))
+    path = snapshots.publish_snapshot(synced, store_dir or new_run_dir(spark, "rule_store"))
     return spark.read.schema(synced.schema).parquet(path)
 
 

@@ -23,7 +23,7 @@ from vigil.operators import alarms as alarm_ops
 from vigil.operators import count_windows, matching, rules, time_windows, timers
 from vigil.plans.rule_jobs import hot_update_alarms, template_alarms
 from vigil.session import job, new_run_dir
-from vigil.sources import bus, sinks, tables
+from vigil.sources import bus, sinks, snapshots, tables
 from vigil.sources.tables import PROBE_RECORD_SCHEMA, RULE_LOG_SCHEMA
 from vigil.streaming import count_state
 from vigil.streaming.arrival import ArrivalOrder
@@ -653,34 +653,18 @@ def timer_job(spark: SparkSession, data_dir: str, duration_ms: int = 5_000, thre
 # ---------------------------------------------------------------- template sync on a schedule
 
 
-def latest_snapshot(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The newest complete rule store snapshot."""
-    store = BatchStore(spark, store_dir)
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(store_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    if not versions:
-        raise FileNotFoundError(f"no complete snapshot in {store.root}")
-    return spark.read.parquet(f"{store_dir.rstrip('/')}/version={max(versions)}")
-
-
 def schedule_template_sync(spark: SparkSession, templates_path: str, rule_log_path: str, store_dir: str, run_dir: str, every: str = "10 seconds"):
     """Run the template sync on a schedule; each trigger publishes a new snapshot.
 
-    A rate source serves as the clock and the checkpoint records which runs
-    happened, so a restarted scheduler continues its version numbers.
+    A rate source serves as the clock. A run that is repeated after a failure
+    publishes the same rules once more.
     """
     clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
 
-    def sync(_batch: DataFrame, batch_id: int) -> None:
+    def sync(_batch: DataFrame, _batch_id: int) -> None:
         stored = rules.active_rule_set(_read_rule_log(spark, rule_log_path))
         synced = rules.rule_store_sync(stored, spark.read.parquet(templates_path))
-        sinks.publish_snapshot(synced, store_dir, batch_id)
+        snapshots.publish_snapshot(synced, store_dir)
 
     return start_foreach_batch(clock, sync, f"{run_dir}/checkpoint", available_now=False, processing_time=every)
 
@@ -698,4 +682,4 @@ def template_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
         q.stop()
     if q.exception() is not None:
         raise RuntimeError(f"scheduled sync failed: {q.exception()}")
-    return latest_snapshot(spark, f"{run}/store")
+    return snapshots.latest_snapshot(spark, f"{run}/store")

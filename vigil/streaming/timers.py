@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -45,7 +47,7 @@ def processing_timer(duration_ms: int, threshold: int):
             if count >= threshold:
                 yield _notice(alarm_id, opened, count)
             return
-        n = sum(len(c) for c in chunks)
+        n = sum(int(c["alarm_count"].sum()) for c in chunks)
         if state.exists:
             opened, count = state.get
             if now >= opened + duration_ms:
@@ -63,10 +65,25 @@ def processing_timer(duration_ms: int, threshold: int):
     return run
 
 
+def count_by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per alarm id of a partition with the number of its alarms."""
+    counts = pa.table({"alarm_id": pa.array([], pa.string()), "alarm_count": pa.array([], pa.int64())})
+    for batch in batches:
+        found = pa.table({"alarm_id": batch["alarm_id"].cast(pa.string()), "alarm_count": pa.array(np.ones(len(batch), np.int64))})
+        summed = pa.concat_tables([counts, found]).group_by("alarm_id").aggregate([("alarm_count", "sum")])
+        counts = pa.table({"alarm_id": summed["alarm_id"], "alarm_count": summed["alarm_count_sum"]})
+    yield from counts.to_batches()
+
+
 def timer_notices(alarms: DataFrame, duration_ms: int = 5_000, threshold: int = 3) -> DataFrame:
-    """Streaming notices of processing-time timers per alarm id."""
+    """Streaming notices of processing-time timers per alarm id.
+
+    Alarms are counted before the shuffle, so however many a template has, each
+    partition of a micro-batch sends one row for it.
+    """
     return (
         alarms.select("alarm_id")
+        .mapInArrow(count_by_key, "alarm_id string, alarm_count long")
         .groupBy("alarm_id")
         .applyInPandasWithState(processing_timer(duration_ms, threshold), OUTPUT, STATE, "append", GroupStateTimeout.ProcessingTimeTimeout)
     )
