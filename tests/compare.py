@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("probe_records", "upload_messages", "alarm_templates", "rule_log", "rule_files")
+TABLES = ("probe_records", "upload_messages", "alarm_templates", "rule_log", "rule_files", "snapshot_runs", "snapshot_rules")
 
 
 def _norm(v):

@@ -12,7 +12,7 @@ BATCH = [
         "rule_store_scan", "rule_store_sync", "metric_for_task_type", "scope_guard", "threshold_predicate",
         "annotate_alarm", "alarm_filter", "alarms_from_templates", "notification_sink", "task_type_rule_alarms",
         "rule_match_first", "rule_match_all", "rule_match_keyed_latest", "rule_tag_passthrough", "rule_hot_update",
-        "rule_sync_impact",
+        "rule_sync_impact", "rule_file_import_job", "rule_store_changes", "silent_template_job",
     )
 ] + [
     (alarm_jobs, alarm_sql, n)
@@ -21,7 +21,7 @@ BATCH = [
         "five_minute_tumbling", "sliding_time_threshold", "template_five_minute_alarms", "policy_sliding_window",
         "policy_sliding_window_gapped", "window_concat_details", "window_threshold_last_n", "count_window_single",
         "count_window_tumbling", "count_window_sliding", "count_window_evicting", "moving_average_score",
-        "streak_within_span", "last_n_status", "timer_threshold",
+        "streak_within_span", "last_n_status", "timer_threshold", "threshold_backtest_job", "templates_alarming_together",
     )
 ] + [(rule_jobs, stream_sql, "json_batch_explode"), (rule_jobs, stream_sql, "upload_alarm_extract"), (alarm_jobs, stream_sql, "missed_notification_job")]
 

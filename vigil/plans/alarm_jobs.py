@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import alarms as alarm_ops
-from vigil.operators import count_windows, time_windows, timers
+from vigil.operators import count_windows, notification_study, time_windows, timers
 from vigil.operators.matching import sized_broadcast
+from vigil.operators.rules import rules_by_alarm_id
 from vigil.plans.rule_jobs import hot_update_alarms, template_alarm_records
 from vigil.session import job
 from vigil.sources import tables
@@ -140,3 +141,16 @@ def missed_notification_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute notifications that the live job never sent, because their alarms came late."""
     found = hot_update_alarms(tables.probe_records(spark, data_dir), tables.rule_log(spark, data_dir))
     return time_windows.missed_windows(alarm_ops.alarm_projection(found))
+
+
+@job
+def threshold_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Below which threshold each template would have notified in each five-minute window."""
+    rules = rules_by_alarm_id(tables.alarm_templates(spark, data_dir))
+    return notification_study.threshold_backtest(tables.probe_records(spark, data_dir), rules)
+
+
+@job
+def templates_alarming_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Templates that notify in the same five-minute windows."""
+    return notification_study.alarming_together(_projected(spark, data_dir))

@@ -216,3 +216,24 @@ c AS (
 SELECT alarm_id, s AS episode_start, s + 5000 AS episode_end, n AS alarm_count, n >= 3 AS fired,
        CASE WHEN n >= 3 THEN '记录告警(' || coalesce(alarm_id, 'null') || ')设定时间内告警达到预期数' END AS message
 FROM c"""
+
+THRESHOLD_BACKTEST_JOB = """
+WITH v AS (
+  SELECT p.alarm_id, (p.test_time // 300000) * 300000 AS window_start,
+         CASE WHEN p.alarm_info_detail IS NOT NULL THEN 'Infinity'::DOUBLE
+              WHEN t.task_type_name = 'HTTP' THEN p.dns_cost WHEN t.task_type_name = 'DNS' THEN p.time_cost ELSE p.jitter END AS value
+  FROM probe_records p JOIN alarm_templates t ON p.alarm_id = t.id AND t.delete_flag = 0
+  WHERE p.test_time IS NOT NULL AND regexp_full_match(p.id, '[0-9]*[02468]')
+)
+SELECT alarm_id, window_start, count(*) AS record_count, list(value ORDER BY value DESC)[3] AS fires_below
+FROM v WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL HAVING count(*) >= 3"""
+
+TEMPLATES_ALARMING_TOGETHER = f"""
+WITH fired AS (SELECT alarm_id, window_start FROM ({FIVE_MINUTE_TUMBLING}) WHERE fired AND alarm_id IS NOT NULL),
+totals AS (SELECT alarm_id, count(*) AS n FROM fired GROUP BY alarm_id),
+shared AS (
+  SELECT a.alarm_id AS x, b.alarm_id AS y, count(*) AS n FROM fired a JOIN fired b ON a.window_start = b.window_start AND a.alarm_id < b.alarm_id
+  GROUP BY ALL
+)
+SELECT x AS alarm_id_a, y AS alarm_id_b, a.n AS windows_a, b.n AS windows_b, s.n AS windows_both, s.n / (a.n + b.n - s.n) AS overlap
+FROM shared s JOIN totals a ON a.alarm_id = x JOIN totals b ON b.alarm_id = y"""

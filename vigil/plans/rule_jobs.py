@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.metrics import metric_for_task_type as metric_choice
 from vigil.functions.metrics import metric_value
-from vigil.operators import matching, rule_impact, rules, user_conditions
+from vigil.operators import matching, rule_history, rule_impact, rules, silence, user_conditions
 from vigil.session import job, new_run_dir
 from vigil.sources import bus, rule_files, sinks, snapshots, tables, templates
 
@@ -238,3 +238,28 @@ def rule_sync_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     before = rules.active_rule_set(tables.rule_log(spark, data_dir))
     after = rules.rule_store_sync(before, tables.alarm_templates(spark, data_dir))
     return rule_impact.change_impact(tables.probe_records(spark, data_dir), before, after)
+
+
+@job
+def rule_file_import_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The rules of the rule-file directory, published as a new snapshot of the rule store.
+
+    Files without a complete rule are written beside the store, to ``<store_dir>_files_without_rules``.
+    """
+    files = tables.rule_files(spark, data_dir)
+    store = (store_dir or f"{new_run_dir(spark, 'rule_file_import_job')}/store").rstrip("/")
+    rule_files.files_without_rules(files).write.mode("append").parquet(f"{store}_files_without_rules")
+    imported = rule_files.rules_in_files(files)
+    return spark.read.schema(imported.schema).parquet(snapshots.publish_snapshot(imported, store))
+
+
+@job
+def rule_store_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules that each published snapshot of the rule store added, removed or changed."""
+    return rule_history.snapshot_changes(tables.read_table(spark, data_dir, "snapshot_runs"), tables.read_table(spark, data_dir, "snapshot_rules"))
+
+
+@job
+def silent_template_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When active templates got no results for longer than the probe interval."""
+    return silence.silences(tables.probe_records(spark, data_dir), rules.active_templates(tables.alarm_templates(spark, data_dir)))

@@ -251,3 +251,57 @@ names AS (SELECT rule_name FROM before UNION SELECT rule_name FROM after)
 SELECT x.rule_name, count(*) FILTER (WHERE b) AS records_before, count(*) FILTER (WHERE a) AS records_after,
        count(*) FILTER (WHERE a AND NOT b) AS records_gained, count(*) FILTER (WHERE b AND NOT a) AS records_lost
 FROM names x LEFT JOIN met m ON x.rule_name = m.rule_name GROUP BY x.rule_name"""
+
+# White space outside quotes is taken out first, then each part of a rule is read by its own list.
+_RULE_TEXT = (
+    r'rule"[^"]*"salience(\d+)when\$r:Record\(\$r\.containsKey\("(\w+)"\)&&(\w+)>(\d+(?:\.\d+)?)&&alarm_id=="([^"]*)"'
+    r'&&\(!\$r\.containsKey\("alarm_info_detail"\)\)\)then\$r\.put\("alarm_info_detail","([^"]*)"\+\$r\.getString\("id"\)\);end'
+)
+_FOUND = ", ".join(f"regexp_extract_all(c, '{_RULE_TEXT}', {i}) AS g{i}" for i in range(1, 7))
+
+RULE_FILE_IMPORT_JOB = f"""
+WITH squeezed AS (
+  SELECT file_name, modified_at,
+         array_to_string(list_transform(string_split(content, '"'), lambda x, i: CASE WHEN i % 2 = 1 THEN regexp_replace(x, '\\s+', '', 'g') ELSE x END), '"') AS c
+  FROM rule_files
+),
+lists AS (SELECT file_name, modified_at, {_FOUND} FROM squeezed),
+one AS (
+  SELECT file_name, modified_at, i, g1[i] AS s, g2[i] AS m, g3[i] AS m2, g4[i] AS t, g5[i] AS a, g6[i] AS x
+  FROM (SELECT *, unnest(range(1, len(g1) + 1)) AS i FROM lists)
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY modified_at DESC, file_name, i DESC) AS k FROM one WHERE m = m2)
+SELECT a AS rule_name, 'alarm_id' AS scope_field, a AS scope_value, m AS metric, t::DOUBLE AS threshold, s::INTEGER AS salience,
+       true AS write_once, x AS message, true AS append_id
+FROM ranked WHERE k = 1"""
+
+RULE_STORE_CHANGES = """
+WITH runs AS (
+  SELECT snapshot_version AS v, published_at, lag(snapshot_version) OVER (ORDER BY published_at, snapshot_version) AS prev
+  FROM snapshot_runs WHERE published_at IS NOT NULL
+),
+stored AS (SELECT DISTINCT snapshot_version AS v, rule_name, scope_field, scope_value, metric, threshold, true AS here FROM snapshot_rules),
+newer AS (SELECT r.v, s.* EXCLUDE (v) FROM runs r JOIN stored s ON s.v = r.v),
+older AS (SELECT r.v, s.* EXCLUDE (v) FROM runs r JOIN stored s ON s.v = r.prev),
+paired AS (
+  SELECT coalesce(n.v, o.v) AS v, coalesce(n.rule_name, o.rule_name) AS rule_name,
+         CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed'
+              WHEN (n.scope_field, n.scope_value, n.metric) IS DISTINCT FROM (o.scope_field, o.scope_value, o.metric)
+                OR n.threshold IS DISTINCT FROM o.threshold THEN 'changed' END AS change,
+         o.threshold AS threshold_before, n.threshold AS threshold_after
+  FROM newer n FULL JOIN older o ON n.v = o.v AND n.rule_name = o.rule_name
+)
+SELECT v AS snapshot_version, published_at, rule_name, change, threshold_before, threshold_after
+FROM paired JOIN runs USING (v) WHERE change IS NOT NULL"""
+
+SILENT_TEMPLATE_JOB = """
+WITH span AS (SELECT min(test_time) AS s, max(test_time) AS e FROM probe_records),
+active AS (SELECT id FROM alarm_templates WHERE delete_flag = 0),
+results AS (SELECT DISTINCT alarm_id, test_time AS t FROM probe_records WHERE test_time IS NOT NULL AND alarm_id IN (SELECT id FROM active)),
+points AS (
+  SELECT alarm_id, t FROM results UNION SELECT id, s FROM active, span UNION SELECT id, e FROM active, span
+),
+neighbours AS (SELECT alarm_id, t AS a, lead(t) OVER (PARTITION BY alarm_id ORDER BY t) AS b FROM points)
+SELECT alarm_id, a AS silence_start, b AS silence_end,
+       NOT EXISTS (SELECT 1 FROM results r WHERE r.alarm_id = n.alarm_id AND r.t = n.b) AS ongoing
+FROM neighbours n WHERE b - a > 600000"""
