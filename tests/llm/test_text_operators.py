@@ -1,6 +1,7 @@
 """The text operators against brute-force versions, on small rows made up for these tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -357,6 +358,19 @@ def test_rules_come_before_models(spark):
     assert url_filter.filter_urls(pages.limit(0), jobs.URL_RULES, []).count() == 0
 
 
+def test_url_models_judge_hosts_they_never_saw(spark):
+    towns = ["river", "harbour", "meadow", "garden", "bridge", "castle", "forest", "valley", "island", "market"]
+    good = [f"https://www.{a}{b}.{end}/en/{i}" for i, (a, b) in enumerate(itertools.product(towns, towns)) for end in ("net", "com")]
+    bad = [f"https://{a}-jackpot{i}.{end}/en/{i}" for i, a in enumerate(towns * 2) for end in ("net", "com")]
+    pages = spark.createDataFrame(list(enumerate(good + bad)), "page_id long, url string")
+    got = {r.row.url: r.verdict for r in url_filter.filter_urls(pages, [url_filter.Rule("com/en/4", "block")], ["jackpot"]).collect()}
+    closed = {u for u in good + bad if ".com/en/4" in u}
+    assert {got[u] for u in closed} == {"block"}
+    unruled = [u for u in good if u not in closed]
+    assert sum(got[u] == "allow" for u in unruled) >= 0.97 * len(unruled)
+    assert {got[u] for u in bad} == {"block"}
+
+
 def test_url_ratio_equals_a_plain_model(spark):
     rows = [("abab", True), ("abba", True), ("bbbb", False), ("ab", None)]
     grams = defaultdict(lambda: [0, 0])

@@ -4,7 +4,7 @@ One model learns accepted URLs and one rejected URLs: variable-order Markov
 models that predict each character from up to ``ORDER`` characters before it and
 blend in shorter contexts where longer ones were seldom seen. A URL is judged by
 the difference of its log-likelihoods per character. The limit is calibrated on
-the accepted examples.
+hosts that the models never saw.
 
 All of it is DataFrame work: every character of every URL is one n-gram, the
 models are aggregated n-gram counts, and only distinct n-grams are scored.
@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from vigil.llm.common import stored
 from vigil.llm.urls import host_of, path_of
+from vigil.operators.matching import sized_broadcast
 
 ORDER = 3
 _START = "\u0002"  # stands before the first character of a URL
+HELD_OUT = 5
 _CHARACTERS = 256  # a character never seen has this share of the shortest context's remainder
 
 
@@ -91,30 +93,46 @@ def likelihood_ratios(urls: DataFrame) -> DataFrame:
     grams = _grams(urls)
     counts = grams.groupBy("gram").agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     scores = _model_scores(stored(counts, "url_grams"))
-    return grams.join(scores, "gram").groupBy("url").agg(F.avg("ratio").alias("ratio"))
+    return grams.join(sized_broadcast(scores), "gram").groupBy("url").agg(F.avg("ratio").alias("ratio"))
+
+
+def _limit(examples: DataFrame, spared: float) -> float:
+    """The ratio from which on URLs are accepted, from examples with their ``kind``, ``ratio`` and whether they are ``unseen``."""
+
+    def edge(kind: bool, share: float) -> Column:
+        of = lambda rows: F.percentile_approx(F.when((F.col("kind") == kind) & rows, F.col("ratio")), share, 10_000)
+        return F.coalesce(of(F.col("unseen")), of(F.lit(True)))
+
+    accepted, rejected = examples.agg(edge(True, 1 - spared), edge(False, spared)).first()
+    if accepted is None or rejected is None:
+        return float("-inf") if rejected is None else float("inf")
+    return min(accepted, (accepted + rejected) / 2)
 
 
 def filter_urls(pages: DataFrame, rules: list[Rule], bad_terms: list[str], spared: float = 0.98) -> DataFrame:
     """``pages`` as a struct ``row``, with ``host``, ``path``, ``rule``, ``ratio`` and ``verdict``.
 
     The longest rule that fits a URL decides. The others are judged by the two
-    models: ``block`` where the ratio is below a limit halfway between what ``spared``
-    of the accepted examples exceed and what ``spared`` of the rejected ones stay
-    under. Examples are the URLs that rules allow or block, but
-    one whose host has any of ``bad_terms`` is always a rejected example. Null and
-    empty URLs that no rule fits are blocked. Repeated URLs count once.
+    models. URLs whose host has any of ``bad_terms`` are rejected examples, all
+    others accepted ones, but for those that a rule blocks: a rule closes part of a
+    site, which says nothing of how URLs to reject look.
+
+    One host in ``HELD_OUT`` is kept from the models to set the limit: ``spared`` of
+    the accepted examples there lie above it. It is lower where the rejected ones
+    leave room: halfway to what ``spared`` of them stay under. A kind without
+    held-out hosts is measured on its other ones; without rejected examples all
+    pass. Null and empty URLs that no rule fits are blocked. Repeated URLs count once.
     """
     url = F.col("url")
     host, path = host_of(url), path_of(url)
     parts = pages.select(F.struct("*").alias("row"), url).select("*", host.alias("host"), path.alias("path"))
     ruled = first_fit(rules, F.col("host"), F.col("path"), lambda r: r.verdict)
     bad_host = F.coalesce(*[F.when(F.contains("host", F.lit(t)), F.lit(True)) for t in bad_terms], F.lit(False))
-    example = F.when(bad_host, F.lit(False)).otherwise(ruled == "allow")
-    distinct = stored(parts.where("url is not null").select("url", example.alias("good")).distinct(), "distinct_urls")
-    ratios = stored(likelihood_ratios(distinct), "url_ratios")
-    edge = lambda good, share: F.percentile_approx(F.when(F.col("good") == good, F.col("ratio")), share, 10_000)
-    edges = ratios.join(distinct, "url").agg(edge(True, 1 - spared), edge(False, spared)).first()
-    limit = sum(e or 0.0 for e in edges) / 2
+    kind = F.when(bad_host, F.lit(False)).when(F.coalesce(ruled != "block", F.lit(True)), F.lit(True))
+    unseen = F.pmod(F.xxhash64("host"), F.lit(HELD_OUT)) == 0
+    distinct = stored(parts.where("url is not null").select("url", kind.alias("kind"), unseen.alias("unseen")).distinct(), "distinct_urls")
+    ratios = stored(likelihood_ratios(distinct.select("url", F.when(~F.col("unseen"), F.col("kind")).alias("good"))), "url_ratios")
+    limit = _limit(ratios.join(distinct, "url"), spared)
     judged = F.when(F.col("ratio") >= limit, "allow").otherwise("block")
     found = parts.join(ratios.withColumnRenamed("url", "of_url"), url == F.col("of_url"), "left")
     rule = first_fit(rules, F.col("host"), F.col("path"), lambda r: r.site)
