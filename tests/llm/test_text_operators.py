@@ -358,6 +358,30 @@ def test_rules_come_before_models(spark):
     assert url_filter.filter_urls(pages.limit(0), jobs.URL_RULES, []).count() == 0
 
 
+def test_links_join_all_close_fingerprints_without_all_pairs(spark):
+    rng = random.Random(5)
+    flip = lambda f, n: f ^ sum(1 << bit for bit in rng.sample(range(63), n))
+    base = rng.getrandbits(63)
+    group = {base} | {flip(base, rng.randint(1, 2)) for _ in range(400)}
+    chain = [rng.getrandbits(63)]
+    for _ in range(60):
+        chain.append(flip(chain[-1], rng.randint(3, 5)))
+    values = sorted(group | set(chain) | {rng.getrandbits(63) for _ in range(100)})
+    pairs = {(a, b) for a, b in itertools.combinations(values, 2) if (a ^ b).bit_count() <= 4}
+    root = {v: v for v in values}
+    for _ in values:
+        moved = [(max(root[a], root[b]), min(root[a], root[b])) for a, b in pairs if root[a] != root[b]]
+        if not moved:
+            break
+        lower = dict(sorted(moved, reverse=True))
+        root = {v: lower.get(r, r) for v, r in root.items()}
+    links = simhash.close_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"), 4)
+    found = {tuple(r) for r in links.collect()}
+    assert found <= pairs and len(found) < len(pairs) / 5
+    got = {r.key: r.root for r in components.connected_components(links).collect()}
+    assert {v: got.get(v, v) for v in values} == root
+
+
 def test_url_models_judge_hosts_they_never_saw(spark):
     towns = ["river", "harbour", "meadow", "garden", "bridge", "castle", "forest", "valley", "island", "market"]
     good = [f"https://www.{a}{b}.{end}/en/{i}" for i, (a, b) in enumerate(itertools.product(towns, towns)) for end in ("net", "com")]

@@ -3,8 +3,8 @@
 A fingerprint holds the majority of each bit over the hashes of all word
 shingles. Two fingerprints that differ in at most ``d`` bits, cut into ``d + k``
 blocks, agree in at least ``k`` whole blocks (the pigeonhole principle). They
-are joined on every choice of ``k`` blocks, then their distance is checked, so
-no close pair is missed and few others meet.
+meet on every choice of ``k`` blocks, then their distance is checked, so no close
+pair is missed and few others meet.
 
 Equal fingerprints are one row from the start, so a group of copies of any size
 costs as much as one document.
@@ -18,7 +18,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.llm.common import drop_held, in_small_batches, stored, whole_row
@@ -74,17 +74,25 @@ def block_masks(max_bits: int, count: int) -> list[int]:
     return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
 
 
-def close_pairs(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct ``fingerprint`` values that differ in at most ``max_bits`` bits.
+def close_links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Links ``a`` < ``b`` that join all distinct ``fingerprint`` values differing in at most ``max_bits`` bits.
 
+    Fingerprints that share blocks link to the smallest of them if it is close,
+    and then need no links among each other. Only those too far from it are
+    compared with all others there. So each close pair is joined, directly or by
+    way of others, but a large group of near copies doesn't give all its pairs.
     Pass a stored table of distinct values.
     """
     masks = block_masks(max_bits, fingerprints.count())
     choices = F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("blocks")) for i, m in enumerate(masks)])
     keyed = fingerprints.select("fingerprint", F.explode(choices).alias("key")).select("key.choice", "key.blocks", "fingerprint")
-    left, right = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, ["choice", "blocks"]).where(near).select("a", "b").distinct()
+    sharing = Window.partitionBy("choice", "blocks")
+    keyed = keyed.select("*", F.min("fingerprint").over(sharing).alias("first"), F.max("fingerprint").over(sharing).alias("last")).where("first < last")
+    close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+    to_first = keyed.where((F.col("first") < F.col("fingerprint")) & close("first", "fingerprint")).select("first", "fingerprint")
+    far = keyed.where(~close("first", "fingerprint")).select("choice", "blocks", F.col("fingerprint").alias("far"))
+    others = far.join(keyed, ["choice", "blocks"]).where((F.col("far") != F.col("fingerprint")) & close("far", "fingerprint"))
+    return to_first.union(others.select(F.least("far", "fingerprint"), F.greatest("far", "fingerprint"))).toDF("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
@@ -98,7 +106,7 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataF
     """
     light = stored(in_small_batches(docs).select("doc_id", fingerprint_column("text", width).alias("fingerprint"), F.xxhash64("text").alias("text_hash")), "fingerprints")
     distinct = stored(light.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    linked = connected_components(close_pairs(distinct.select("fingerprint"), max_bits)).withColumnRenamed("key", "fingerprint")
+    linked = connected_components(close_links(distinct.select("fingerprint"), max_bits)).withColumnRenamed("key", "fingerprint")
     roots = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     smallest = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = roots.join(smallest, "root").select("fingerprint", "component_id")
