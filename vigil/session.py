@@ -38,13 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``.
     Where neither is set, a folder on the cluster's default file system is
-    used, which every executor can read.
+    used, which every executor can read. A cluster whose default is each
+    machine's own disk has no such folder, so there one of them must be set.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jvm = sc._jvm
         fs = jvm.org.apache.hadoop.fs.FileSystem.get(sc._jsc.hadoopConfiguration())
+        if fs.getUri().getScheme() == "file" and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = fs.makeQualified(jvm.org.apache.hadoop.fs.Path(DEFAULT_CHECKPOINTS)).toString()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
