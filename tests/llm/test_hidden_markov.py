@@ -70,6 +70,20 @@ def test_held_out_texts_are_likelier_than_by_counts_alone(spark):
     assert n == 60 and better > 0.2
 
 
+def test_every_text_is_learnt_from_in_every_sweep(spark, monkeypatch):
+    parts, expected = [], hm._expected
+
+    def noted(coded, model):
+        parts.append([row.number for row in coded.select("number").collect()])
+        return expected(coded, model)
+
+    monkeypatch.setattr(hm, "_expected", noted)
+    docs = spark.createDataFrame([(i, f"word{i % 7} end") for i in range(60)], "doc_id int, text string")
+    hm.score_documents(docs, F.lit(True), keep=["doc_id"])
+    sweeps = [sum(parts[at : at + hm.PARTS], []) for at in range(0, len(parts), hm.PARTS)]
+    assert len(sweeps) == hm.SWEEPS and all(len(read) == len(set(read)) == 60 for read in sweeps)
+
+
 def test_nothing_to_learn_from_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id int, text string")
     rows = hm.score_documents(docs, F.lit(None).cast("boolean"), keep=["doc_id"]).collect()

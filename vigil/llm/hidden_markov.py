@@ -3,7 +3,10 @@
 A text is a sequence of symbols, each drawn from a hidden state that depends on
 the state before it. Training alternates two steps: tasks run the forward and
 backward recursions over their documents and return expected counts, Spark adds
-these up, and the sums give the next model. A text's likelihood comes from the
+these up, and the sums give the next model. This goes through all documents
+part by part, and each part's counts replace those it gave in the sweep before,
+so the model improves within a sweep and always rests on every document (in the
+first sweep, on those read so far). A text's likelihood comes from the
 forward recursion over all of it, rescaled at every word so that no length
 underflows.
 
@@ -35,9 +38,9 @@ SHARE = 1 << 18
 ENDINGS = 1 << 12
 STATES = 16
 SMOOTHING = 0.1
-# The starting model is fitted on about so many tokens; the last pass reads all training documents.
-WARM_UP_TOKENS = 1_000_000
-WARM_UP_PASSES = 8
+# Training goes so often through all documents, and makes a new model after each of so many parts.
+SWEEPS = 2
+PARTS = 8
 # Training cuts documents into runs of so many tokens. Scoring never cuts.
 RUN = 256
 # The end of a text as a word; no real word is empty.
@@ -232,8 +235,8 @@ def _runs(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return cut, later
 
 
-def _learnt(coded: DataFrame, model: Model, overall: np.ndarray) -> Model:
-    """The next model: expected counts of all tasks, added up by Spark."""
+def _expected(coded: DataFrame, model: Model) -> np.ndarray:
+    """Expected counts of all tasks, added up by Spark: by state, rows for both starts, the states before and the symbols."""
     states, symbols = model.emit.shape
     names = [f"state_{k}" for k in range(states)]
 
@@ -257,19 +260,27 @@ def _learnt(coded: DataFrame, model: Model, overall: np.ndarray) -> Model:
     found = coded.select("coded.symbols").mapInArrow(counted, "place long, " + ", ".join(f"{name} float" for name in names))
     # At most one row for each symbol and state.
     summed = found.groupBy("place").agg(*[F.sum(name).alias(name) for name in names]).toArrow()
-    rows = np.zeros((2 + states + symbols, states))
+    rows = np.zeros((2 + states + symbols, states), np.float32)
     rows[summed["place"].to_numpy()] = np.stack([summed[name].to_numpy() for name in names], axis=1)
-    return Model.from_counts(rows[:2], rows[2 : 2 + states], rows[2 + states :].T, overall)
+    return rows
 
 
 def _train(coded: DataFrame, vocabulary: Vocabulary) -> Model:
     overall = vocabulary.symbol_counts
     model = Model.first(overall)
-    some = F.pmod(F.xxhash64("number"), F.lit(1 << 20)) * vocabulary.tokens < F.lit(WARM_UP_TOKENS << 20)
-    some = stored(coded.where(some).select(F.struct("coded.symbols").alias("coded")), "warm_up_texts")
-    for _ in range(WARM_UP_PASSES):
-        model = _learnt(some, model, overall)
-    return _learnt(coded, model, overall)
+    states = len(model.move)
+    # Each task returns counts of most symbols, so a part is left to as many fewer tasks.
+    tasks = -(-coded.rdd.getNumPartitions() // PARTS)
+    part_of = F.pmod(F.xxhash64("number"), F.lit(PARTS))
+    newest: dict[int, np.ndarray] = {}
+    for _ in range(SWEEPS):
+        for part in range(PARTS):
+            newest[part] = _expected(coded.where(part_of == part).coalesce(max(tasks, 1)), model)
+            rows = np.zeros(newest[part].shape)
+            for counts in newest.values():
+                rows += counts
+            model = Model.from_counts(rows[:2], rows[2 : 2 + states], rows[2 + states :].T, overall)
+    return model
 
 
 def _sums_column(symbols: str, model: Model, vocabulary: Vocabulary) -> Column:
