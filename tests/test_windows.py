@@ -162,3 +162,18 @@ def test_max_before_matches_prefix_maximum(spark):
     for width in (1_000_000, 10**12):
         got = {r.record_seq: r.max_before for r in max_before(df, "test_time", width_us=width).collect()}
         assert got == expect
+
+
+def test_late_alarms_count_for_the_windows_still_open(spark):
+    rng = random.Random(5)
+    times = [T0 + 40 * i - rng.choice([0, 0, 0, 900, 4_000, 29_500, 40_000]) for i in range(1_500)]
+    rows = [alarm(i, rng.choice(["A", "B", None]), t) for i, t in enumerate(times)]
+    expected, newest = {}, None
+    for seq, _, key, *_, t, _ in rows:
+        for start in range(t - t % 1000 - 29_000, t + 1, 1000):
+            if newest is None or newest - 1 < start + 30_000 - 1:
+                expected.setdefault((key, start), []).append(str(seq))
+        newest = t if newest is None else max(newest, t)
+    timed = time_windows.with_watermark_before(_alarms(spark, rows))
+    counted = time_windows.count_last_n(timed, 30_000, 1_000, on_time=True)
+    assert {(r.alarm_id, r.window_start): (r.alarm_count, r._last) for r in counted.collect()} == {k: (len(v), v[-3:]) for k, v in expected.items()}
