@@ -64,6 +64,22 @@ def test_a_micro_batch_opens_only_what_can_still_matter(spark):
     assert max(opened[3:]) <= max(opened[:3]) and job.open.read_batch(11).count() <= 6
 
 
+def test_alarms_of_a_micro_batch_are_found_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def to_alarms(batch, _):
+        def noted(rows):
+            for some in rows:
+                found.add(some.num_rows)
+                yield some
+
+        return batch.mapInArrow(noted, ALARM_DDL)
+
+    job = EventTimeJob(spark, _dir(), to_alarms, stream_jobs.window_notices(10_000, 10_000), 1, 10_000)
+    job(spark.createDataFrame([alarm(i, "A", T0 + 1000 * i) for i in range(20)], ALARM_DDL), 0)
+    assert found.value == 20
+
+
 def test_rejects_have_their_reasons():
     whole = {None: "null", "": "blank", " 　\n": "blank", "[1": "malformed", "[] x": "malformed", "{}": "not_array", "null": "not_array", '"a"': "not_array"}
     for value, reason in whole.items():
